@@ -1,0 +1,20 @@
+"""Joins to small dimension tables, broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A per-year dimension has one row per calendar year; far below this bound.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "left",
+                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``dim`` to ``fact``, broadcasting ``dim`` only when it has at most ``max_rows`` rows.
+
+    The row count is taken on the (already aggregated) dimension, which is cheap.  Beyond
+    the bound the join is left to the planner, which shuffles both sides.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
