@@ -104,3 +104,103 @@ def shape_features(spark: SparkSession, root: str) -> DataFrame:
 def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The full 89-column point-in-time training dataset."""
     return build_training_dataset(inputs_from_tables(spark, root))
+
+
+# ------------------------------------------------------------ constraints, audit and profiles
+
+def check_sample_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Key and not-null violations of the loaded field-sample table (empty is a pass)."""
+    from plaguecast.sources.field_samples import sample_table_violations
+    return sample_table_violations(_samples(spark, root))
+
+
+def _audit(spark: SparkSession, root: str) -> DataFrame:
+    from plaguecast.plans.audit import audit_season_labels as audit
+    return audit(_samples(spark, root), read_table(spark, root, "enso_outlook"),
+                 read_table(spark, root, "enso_monthly"),
+                 read_table(spark, root, "lot_climate_pentads"),
+                 read_table(spark, root, "lot_production"),
+                 load_shape_snapshots(read_table(spark, root, "lot_shapes")))
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Climate, production and shape coverage flags of every audited lot-year."""
+    from plaguecast.plans.audit import audit_spine_base, source_coverage as coverage
+    return coverage(audit_spine_base(_samples(spark, root)),
+                    read_table(spark, root, "lot_climate_pentads"),
+                    read_table(spark, root, "lot_production"),
+                    load_shape_snapshots(read_table(spark, root, "lot_shapes")))
+
+
+def audit_season_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows: label variants, QA counts, ENSO availability and source coverage."""
+    return _audit(spark, root)
+
+
+def label_report_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per target year label and coverage report of the audit."""
+    from plaguecast.plans.audit import label_report_by_year as report
+    return report(_audit(spark, root))
+
+
+def label_report_overall(spark: SparkSession, root: str) -> DataFrame:
+    """One-record summary of the label audit."""
+    from plaguecast.plans.audit import label_report_overall as report
+    return report(_audit(spark, root))
+
+
+def label_audit_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Audited lot-years needing review, by slice."""
+    from plaguecast.plans.audit import label_audit_slices as slices
+    return slices(_audit(spark, root))
+
+
+def profile_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, rows, date range and lot-key profile of every source table."""
+    from plaguecast.plans.profile import profile_tables
+    from plaguecast.sources.tables import SOURCE_TABLES
+    return profile_tables({t: read_table(spark, root, t) for t in SOURCE_TABLES})
+
+
+def sample_lot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """First twenty distinct lot keys of the field samples, alone and with the farm code."""
+    from plaguecast.plans.profile import sample_lot_keys as keys
+    return keys(_samples(spark, root))
+
+
+def sample_eligibility_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sample counts at each eligibility step with the date range."""
+    from plaguecast.plans.profile import eligibility_funnel
+    return eligibility_funnel(_samples(spark, root))
+
+
+def mill_lot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Samples, distinct lot codes and farms per mill."""
+    from plaguecast.plans.profile import mill_lot_counts as counts
+    return counts(_samples(spark, root))
+
+
+def approx_mill_lot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct lots and farms per mill."""
+    from plaguecast.plans.profile import approx_mill_lot_counts as counts
+    return counts(_samples(spark, root))
+
+
+def lot_key_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How field-sample lot keys match the climate, production and shape keys."""
+    from plaguecast.plans.profile import SAMPLE_KEY_PAIRS, lot_key_overlap as overlap
+    others = {t: read_table(spark, root, t)
+              for t in ("lot_production", "lot_climate_pentads", "lot_shapes")}
+    return overlap(_samples(spark, root), others, SAMPLE_KEY_PAIRS)
+
+
+# ------------------------------------------------------------ loading
+
+def load_field_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the delivered sample batch against the declared types and loaded keys.
+
+    An empty result means :func:`plaguecast.sources.field_samples.load_batch` would append
+    the delivery whole.
+    """
+    from plaguecast.sources.field_samples import batch_violations
+    return batch_violations(read_table(spark, root, "pest_sample_batch"), _samples(spark, root))

@@ -76,11 +76,13 @@ def _count_if(cond: Column) -> Column:
 
 
 def label_spine(samples: DataFrame,
-                exclude_years: Iterable[int] = recipe.EXCLUDED_SPINE_YEARS) -> DataFrame:
+                exclude_years: Iterable[int] = recipe.EXCLUDED_SPINE_YEARS,
+                extra_aggregates: dict[str, Column] | None = None) -> DataFrame:
     """One row per (lot_key, target_rainy_year) with the clean label, its status and audit counts.
 
     The clean label ignores measurements flagged as sampling errors; the raw label does not.
-    A value of exactly the threshold is negative.
+    A value of exactly the threshold is negative.  ``extra_aggregates`` adds aggregate
+    columns over the same eligible rows (which also carry ``qa_status``) after the spine's.
     """
     t = recipe.PLAGUE_THRESHOLD
     obs = (eligible_samples(samples)
@@ -92,7 +94,7 @@ def label_spine(samples: DataFrame,
                nan_to_null("ninfas_tallo").alias("ninfas"),
                F.col(ERROR_FLAG).alias("err"),
                "flag_ninfas_extremo", "flag_ninfas_outlier", "flag_fecha_sospechosa",
-               "flag_lote_cero_extra_ambiguo", "flag_lote_posible_cero_extra",
+               "flag_lote_cero_extra_ambiguo", "flag_lote_posible_cero_extra", "qa_status",
                season_rule(F.col("fecha")).alias("rule")))
     excluded = list(exclude_years)
     if excluded:
@@ -123,6 +125,7 @@ def label_spine(samples: DataFrame,
         F.bool_or("flag_lote_cero_extra_ambiguo").alias("has_ambiguous_lot_zero"),
         F.bool_or("flag_lote_posible_cero_extra").alias("has_possible_lot_zero"),
         _sorted_distinct_join(F.col("rule")).alias("target_year_rules"),
+        *[expr.alias(name) for name, expr in (extra_aggregates or {}).items()],
     )
     n_valid = F.col("n_valid_nymph_observations")
     positive = F.col("n_valid_obs_gt_050") > 0
@@ -140,6 +143,7 @@ def label_spine(samples: DataFrame,
         .otherwise(F.lit("clean_negative")).alias("target_status"),
         (n_valid > 0).alias("target_trainable"),
         *[F.col(c) for c in SPINE_COLUMNS[19:]],
+        *[F.col(name) for name in (extra_aggregates or {})],
     )
 
 
