@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaguecast.plans import features
 from plaguecast.plans import spine as spine_plan
 from plaguecast.plans.dataset import build_training_dataset, inputs_from_tables
-from plaguecast.sources.shapes import load_shape_snapshots
+from plaguecast.sources.shapes import load_shape_snapshots as slim_shape_snapshot
 from plaguecast.sources.tables import read_table
 
 
@@ -90,15 +90,15 @@ def production_features(spark: SparkSession, root: str) -> DataFrame:
                                         read_table(spark, root, "lot_production"))
 
 
-def load_shape_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+def load_shape_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The checked slim shape snapshot (raises on a key or not-null violation)."""
-    return load_shape_snapshots(read_table(spark, root, "lot_shapes"))
+    return slim_shape_snapshot(read_table(spark, root, "lot_shapes"))
 
 
 def shape_features(spark: SparkSession, root: str) -> DataFrame:
     """The shape snapshot of each spine lot-year's year, else the latest earlier one."""
     return features.shape_features(_spine(spark, root),
-                                   load_shape_snapshots(read_table(spark, root, "lot_shapes")))
+                                   slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
 def training_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def _audit(spark: SparkSession, root: str) -> DataFrame:
                  read_table(spark, root, "enso_monthly"),
                  read_table(spark, root, "lot_climate_pentads"),
                  read_table(spark, root, "lot_production"),
-                 load_shape_snapshots(read_table(spark, root, "lot_shapes")))
+                 slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,7 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage(audit_spine_base(_samples(spark, root)),
                     read_table(spark, root, "lot_climate_pentads"),
                     read_table(spark, root, "lot_production"),
-                    load_shape_snapshots(read_table(spark, root, "lot_shapes")))
+                    slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
 def audit_season_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -204,3 +204,86 @@ def load_field_samples(spark: SparkSession, root: str) -> DataFrame:
     """
     from plaguecast.sources.field_samples import batch_violations
     return batch_violations(read_table(spark, root, "pest_sample_batch"), _samples(spark, root))
+
+
+# ------------------------------------------------------------ metrics of saved holdout scores
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    from plaguecast.plans.metrics import holdout_scores
+    return holdout_scores(read_table(spark, root, "saved_scores"))
+
+
+def threshold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1, F2, accuracy and alert rate of saved scores at 0.5."""
+    from plaguecast.plans.metrics import threshold_metrics as metrics
+    return metrics(_scores(spark, root), 0.5)
+
+
+def probability_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision, ROC AUC and Brier score of saved scores."""
+    from plaguecast.plans.metrics import probability_metrics as metrics
+    return metrics(_scores(spark, root))
+
+
+def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Full metric set per walk-forward fold of saved scores."""
+    from plaguecast.plans.metrics import fold_metrics as metrics
+    return metrics(_scores(spark, root))
+
+
+def fold_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, population std and objective of each fold metric."""
+    from plaguecast.plans.metrics import fold_metrics as metrics, fold_summary as summary
+    return summary(metrics(_scores(spark, root)))
+
+
+def postprocessing_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration and threshold-selection roles of saved scores (sigmoid method)."""
+    from plaguecast.plans.postprocess import postprocessing_roles as roles
+    return roles(_scores(spark, root), "sigmoid")
+
+
+def calibrate_sigmoid(spark: SparkSession, root: str) -> DataFrame:
+    """Sigmoid calibrator fitted on the calibration periods of saved scores."""
+    from plaguecast.plans.postprocess import (ROLE_CALIBRATION, fit_sigmoid, role_column,
+                                              time_split)
+    scores = _scores(spark, root)
+    fit_rows = scores.where(role_column(time_split(scores, "sigmoid")) == ROLE_CALIBRATION)
+    cal = fit_sigmoid(fit_rows)
+    return spark.createDataFrame([(cal.slope, cal.intercept, cal.rows)],
+                                 "slope double, intercept double, rows bigint")
+
+
+def calibrate_isotonic(spark: SparkSession, root: str) -> DataFrame:
+    """Isotonic calibrator fitted on the calibration periods, applied to every distinct score."""
+    from plaguecast.plans.postprocess import (ROLE_CALIBRATION, fit_isotonic, isotonic_mapping,
+                                              role_column, time_split)
+    scores = _scores(spark, root)
+    fit_rows = scores.where(role_column(time_split(scores, "isotonic")) == ROLE_CALIBRATION)
+    return isotonic_mapping(fit_isotonic(fit_rows), scores)
+
+
+def _selection_rows(spark: SparkSession, root: str) -> DataFrame:
+    from plaguecast.plans.postprocess import time_split
+    scores = _scores(spark, root)
+    split = time_split(scores, "none")
+    from pyspark.sql import functions as F
+    return scores.where(F.col("target_rainy_year") == F.lit(split.threshold_period))
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold metrics over the grid and every distinct score of the selection period."""
+    from plaguecast.plans.postprocess import threshold_sweep as sweep
+    return sweep(_selection_rows(spark, root))
+
+
+def choose_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold chosen by each strategy on the selection period's sweep."""
+    from plaguecast.plans.postprocess import chosen_thresholds, threshold_sweep as sweep
+    return chosen_thresholds(sweep(_selection_rows(spark, root)))
+
+
+def postprocess_holdout_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Saved scores calibrated (sigmoid) and classified at the recall-constrained threshold."""
+    from plaguecast.plans.postprocess import postprocess_scores
+    return postprocess_scores(_scores(spark, root), "sigmoid", "recall_constraint").predictions

@@ -34,8 +34,10 @@ def prior_period_aggregates(probes: DataFrame, history: DataFrame, *, key: str,
     probe_rows = probes.select(
         F.col(key), F.col(period), F.lit(1).alias("_probe"),
         *[F.lit(None).cast(hist_types[c]).alias(c) for c in hist_cols])
-    hist_rows = history.select(F.col(key), F.col(period), F.lit(0).alias("_probe"),
-                               *[F.col(c) for c in hist_cols])
+    # A history row without a period is earlier than no probe.
+    hist_rows = (history.where(F.col(period).isNotNull())
+                 .select(F.col(key), F.col(period), F.lit(0).alias("_probe"),
+                         *[F.col(c) for c in hist_cols]))
     base = Window.partitionBy(key).orderBy(period)
     exprs = []
     for name, (fn, col, lo, hi) in aggregates.items():
