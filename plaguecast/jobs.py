@@ -106,6 +106,13 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     return build_training_dataset(inputs_from_tables(spark, root))
 
 
+def training_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Identity, label and status columns of the training dataset."""
+    return training_dataset(spark, root).select(
+        "record_id", "lot_key", "productivity_lot_key", "target_rainy_year", "target",
+        "target_status")
+
+
 # ------------------------------------------------------------ constraints, audit and profiles
 
 def check_sample_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -287,3 +294,148 @@ def postprocess_holdout_scores(spark: SparkSession, root: str) -> DataFrame:
     """Saved scores calibrated (sigmoid) and classified at the recall-constrained threshold."""
     from plaguecast.plans.postprocess import postprocess_scores
     return postprocess_scores(_scores(spark, root), "sigmoid", "recall_constraint").predictions
+
+
+# ------------------------------------------------------------ the training dataset
+
+def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """Order-independent content digest of the training dataset."""
+    from plaguecast.operators.fingerprint import content_digest
+    d = content_digest(training_dataset(spark, root))
+    return spark.createDataFrame([(d["rows"], d["columns"], d["content_digest"])],
+                                 "rows bigint, columns int, content_digest string")
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest summary of the training dataset."""
+    from plaguecast.sources.datasets import dataset_summary as summary
+    return summary(training_dataset(spark, root))
+
+
+def read_training_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the training dataset as a new version under the shared folder, read it back."""
+    from plaguecast.session import new_work_path
+    from plaguecast.sources.datasets import read_dataset, write_dataset
+    manifest = write_dataset(spark, training_dataset(spark, root),
+                             new_work_path(spark, "datasets"), "model1_january", "v001")
+    return read_dataset(spark, manifest["path"]).select(
+        "record_id", "lot_key", "target_rainy_year", "target")
+
+
+def feature_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Training role of every dataset column under the standard run settings."""
+    from plaguecast.plans.training_data import roles_table
+    from plaguecast.recipe import RunSettings
+    return roles_table(training_dataset(spark, root), RunSettings())
+
+
+def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered validation checks of the training dataset."""
+    from plaguecast.plans.training_data import validation_report
+    from plaguecast.recipe import RunSettings
+    return validation_report(training_dataset(spark, root), RunSettings())
+
+
+def _categoricals(spark: SparkSession, root: str) -> tuple[DataFrame, tuple[str, ...]]:
+    from plaguecast.recipe import CATEGORICAL_FEATURES
+    return training_dataset(spark, root), CATEGORICAL_FEATURES
+
+
+def category_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized code of every distinct categorical value of the dataset."""
+    from plaguecast.plans.categorical import category_normalization as normalization
+    return normalization(*_categoricals(spark, root))
+
+
+def categorical_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values, cardinality, rare levels and top value per categorical feature."""
+    from plaguecast.plans.categorical import categorical_summary as summary
+    return summary(*_categoricals(spark, root))
+
+
+def categorical_qa_report(spark: SparkSession, root: str) -> DataFrame:
+    """The categorical summary sorted by cardinality, then missing rate, both descending."""
+    from plaguecast.plans.categorical import categorical_summary as summary
+    from pyspark.sql import functions as F
+    return summary(*_categoricals(spark, root)).orderBy(F.col("cardinality").desc(),
+                                                        F.col("missing_rate").desc())
+
+
+def rare_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Non-null categorical levels seen at most five times."""
+    from plaguecast.plans.categorical import rare_levels as rare
+    return rare(*_categoricals(spark, root))
+
+
+def top_values(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 commonest values of each categorical feature."""
+    from plaguecast.plans.categorical import top_values as top
+    return top(*_categoricals(spark, root))
+
+
+def normalization_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical codes reached by several spellings."""
+    from plaguecast.plans.categorical import normalization_collisions as collisions
+    return collisions(*_categoricals(spark, root))
+
+
+def categorical_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, missing values and cardinality per categorical feature and target year."""
+    from plaguecast.plans.categorical import categorical_drift as drift
+    return drift(*_categoricals(spark, root))
+
+
+def _diagnostic(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        from plaguecast.plans import diagnostics, training_data
+        from plaguecast.recipe import RunSettings
+        fn = getattr(diagnostics, name, None) or getattr(training_data, name)
+        return fn(training_dataset(spark, root), RunSettings())
+    return run
+
+
+def feature_missingness(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values of every feature on the training periods."""
+    return _diagnostic("feature_missingness")(spark, root)
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives and positive rate per training period."""
+    return _diagnostic("class_balance")(spark, root)
+
+
+def categorical_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Level counts of each categorical feature on the training periods."""
+    return _diagnostic("categorical_cardinality")(spark, root)
+
+
+def numeric_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distribution summary of each numeric feature on the training periods."""
+    return _diagnostic("numeric_distributions")(spark, root)
+
+
+def approx_numeric_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution summary with approximate percentiles."""
+    from plaguecast.plans.diagnostics import numeric_distributions as dist
+    from plaguecast.recipe import RunSettings
+    return dist(training_dataset(spark, root), RunSettings(), approximate=True)
+
+
+def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Expanding-window folds over the training periods with row counts."""
+    return _diagnostic("walk_forward_folds")(spark, root)
+
+
+def fold_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives and class viability per fold side."""
+    return _diagnostic("fold_diagnostics")(spark, root)
+
+
+def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights of every fold fit and the final fit."""
+    return _diagnostic("class_weights")(spark, root)
+
+
+def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Shared categorical vocabulary of every fit."""
+    return _diagnostic("category_vocabulary")(spark, root)

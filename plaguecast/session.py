@@ -77,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, bool]]:
     """(name, bytes, is_dir) of the entries of a folder, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
