@@ -439,3 +439,108 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Shared categorical vocabulary of every fit."""
     return _diagnostic("category_vocabulary")(spark, root)
+
+
+# ------------------------------------------------------------ learning
+
+def _settings():
+    from plaguecast.recipe import RunSettings
+    return RunSettings()
+
+
+def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees fitted on all training periods, scoring the evaluation periods."""
+    from plaguecast.plans.learn import fit_and_score_final
+    _, preds = fit_and_score_final(training_dataset(spark, root).cache(), _settings())
+    return preds
+
+
+def early_stopped_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees fitted on the training periods before the last one, stopped early on the
+    last training period, scoring the evaluation periods with the best round."""
+    from pyspark.sql import functions as F
+    from plaguecast.plans.learn import BoosterParams, fit_model, predict
+    from plaguecast.plans.training_data import period_text, resolve_roles
+    settings = _settings()
+    ds = training_dataset(spark, root).cache()
+    roles = resolve_roles(ds.schema, settings)
+    fit = ds.where(period_text(settings).isin(*settings.train_periods[:-1]))
+    stop = ds.where(period_text(settings) == settings.train_periods[-1])
+    scored = ds.where(period_text(settings).isin(*settings.evaluation_periods))
+    model = fit_model(fit, stop.unionByName(scored), roles, settings,
+                      BoosterParams.from_settings(settings), early_stopping_rows=stop)
+    return predict(model, scored, ["record_id", "target_rainy_year", "target"]).select(
+        "record_id", F.col("target_rainy_year").cast("int").alias("target_rainy_year"),
+        F.col("target").cast("int").alias("actual_target"), "predicted_probability",
+        F.lit(model.rounds).alias("best_round"))
+
+
+def cross_validated_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward out-of-fold predictions with early stopping per fold."""
+    from plaguecast.plans.learn import cross_validated_predictions as oof
+    return oof(training_dataset(spark, root).cache(), _settings())
+
+
+def _final_fit(spark: SparkSession, root: str):
+    from pyspark.sql import functions as F
+    from plaguecast.plans.learn import fit_and_score_final, save_bundle
+    from plaguecast.plans.training_data import resolve_roles
+    from plaguecast.session import new_work_path
+    settings = _settings()
+    ds = training_dataset(spark, root).cache()
+    model, preds = fit_and_score_final(ds, settings)
+    path = new_work_path(spark, "model-bundle")
+    threshold = settings.fixed_threshold
+    save_bundle(spark, model, path, settings, resolve_roles(ds.schema, settings),
+                {"method": "none"}, threshold)
+    evaluated = preds.select(
+        "record_id", "target_rainy_year", "actual_target",
+        F.col("predicted_probability").alias("predicted_probability_raw"),
+        F.col("predicted_probability").alias("predicted_probability"),
+        (F.col("predicted_probability") >= F.lit(threshold)).cast("int").alias("predicted_class"))
+    return ds, path, evaluated
+
+
+def final_fit_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    """Refit on all training periods, score the evaluation periods, save the model bundle."""
+    return _final_fit(spark, root)[2]
+
+
+def score_with_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Every dataset row scored with the saved model bundle."""
+    from plaguecast.plans.learn import score_with_bundle as score
+    ds, path, _ = _final_fit(spark, root)
+    return score(spark, path, ds)
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_field_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the delivery accepted by the streaming ingestion (run to completion)."""
+    from pyspark.sql import functions as F
+    from plaguecast.session import new_work_path
+    from plaguecast.sources.tables import table_path
+    from plaguecast.streaming.field_samples import accepted_rows, run_ingestion
+    loaded = _samples(spark, root)
+    batch_schema = read_table(spark, root, "pest_sample_batch").schema
+    work = new_work_path(spark, "sample-stream")
+    query = run_ingestion(spark, table_path(root, "pest_sample_batch"), batch_schema, loaded,
+                          f"{work}/samples", f"{work}/quarantine", f"{work}/checkpoint")
+    query.awaitTermination()
+    return accepted_rows(spark, f"{work}/samples", loaded.schema).select(
+        F.trim("record_id").alias("record_id"), "source_file", "source_sheet",
+        F.col("source_row").cast("int").alias("source_row"))
+
+
+def stream_label_spine(spark: SparkSession, root: str) -> DataFrame:
+    """The label spine maintained by the streaming aggregation after all samples arrived."""
+    from plaguecast.session import new_work_path
+    from plaguecast.sources.tables import table_path
+    from plaguecast.streaming.spine import latest_spine, run_spine_stream
+    schema = _samples(spark, root).schema
+    work = new_work_path(spark, "spine-stream")
+    query = run_spine_stream(spark, table_path(root, "pest_samples"), schema,
+                             f"{work}/spine", f"{work}/checkpoint")
+    query.awaitTermination()
+    out = latest_spine(spark, f"{work}/spine")
+    return out if out is not None else spine_plan.label_spine(_samples(spark, root).limit(0))
