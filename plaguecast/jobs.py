@@ -544,3 +544,40 @@ def stream_label_spine(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     out = latest_spine(spark, f"{work}/spine")
     return out if out is not None else spine_plan.label_spine(_samples(spark, root).limit(0))
+
+
+def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise-complete Spearman correlations of the numeric training features."""
+    return _diagnostic("spearman_matrix")(spark, root)
+
+
+# ------------------------------------------------------------ training stages
+
+def training_diagnostics_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Run the diagnostics stage; reports go under the shared folder, one row per report."""
+    from plaguecast.plans.stages import diagnostics_stage
+    from plaguecast.session import new_work_path
+    return diagnostics_stage(training_dataset(spark, root).cache(), _settings(),
+                             new_work_path(spark, "diagnostics"))
+
+
+def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
+    """Run the baseline stage; returns out-of-fold and evaluation metric rows."""
+    from plaguecast.plans.stages import baseline_stage
+    from plaguecast.session import new_work_path
+    return baseline_stage(spark, training_dataset(spark, root), _settings(),
+                          new_work_path(spark, "baseline"))
+
+
+def search_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded hyperparameter trials of walk-forward cross-validation."""
+    from plaguecast.plans.learn import search_hyperparameters as search
+    return search(training_dataset(spark, root), _settings())
+
+
+def tune_and_train_model(spark: SparkSession, root: str) -> DataFrame:
+    """Run the search stage: the search, then the baseline stage with the best parameters."""
+    from plaguecast.plans.stages import search_stage
+    from plaguecast.session import new_work_path
+    return search_stage(spark, training_dataset(spark, root), _settings(),
+                        new_work_path(spark, "search"))

@@ -117,3 +117,93 @@ def numeric_distributions(ds: DataFrame, settings: RunSettings, approximate: boo
         *[F.when(F.col("count") > 0, F.col("pct")[i].cast("double")).alias(name)
           for i, (name, _) in enumerate(PERCENTILES)],
         F.col("max").cast("double").alias("max"))
+
+
+def _null_pattern_classes(train: DataFrame, feats: list[str], id_col: str) -> list[list[str]]:
+    """Group features whose missing rows are the same set (one aggregate over the rows)."""
+    h = F.xxhash64(F.col(id_col)).cast("decimal(38,0)")
+    sig = train.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}__n") for c in feats],
+                    *[F.coalesce(F.sum(F.when(F.col(c).isNull(), h)), F.lit(0))
+                      .alias(f"{c}__h") for c in feats]).first()
+    classes: dict[tuple, list[str]] = {}
+    for c in feats:
+        classes.setdefault((sig[f"{c}__n"], str(sig[f"{c}__h"])), []).append(c)
+    return list(classes.values())
+
+
+def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
+    """Spearman correlation of every ordered pair of numeric features over the train rows
+    where both are present (average ranks for ties, Pearson of the ranks).
+
+    Pairwise-complete ranking would need one ranking per pair.  Features whose missing
+    rows coincide share their complete rows, so they are grouped into null-pattern
+    classes; each row is copied once per pair of classes it completes (a number fixed by
+    the schema, not the data), ranks are computed per (class pair, feature) from distinct
+    value counts, and one grouped aggregate yields every pair's rank sums.  Only those
+    sums — bounded by the number of feature pairs — reach the driver.
+    """
+    roles = resolve_roles(ds.schema, settings)
+    feats = _numeric_features(ds, roles)
+    idc = settings.id_column
+    train = train_rows(ds, settings).select(idc, *[finite_or_null(c).alias(c) for c in feats])
+    classes = _null_pattern_classes(train, feats, idc)
+    cls_of = {c: k for k, members in enumerate(classes) for c in members}
+    pairs = [(i, j) for i in range(len(classes)) for j in range(i, len(classes))]
+    complete = [F.col(members[0]).isNotNull() for members in classes]
+    copies = train.select(idc, *feats, F.explode(F.array_compact(F.array(*[
+        F.when(complete[i] & complete[j], F.lit(p)) for p, (i, j) in enumerate(pairs)])))
+        .alias("_pair"))
+    k1 = F.element_at(F.array(*[F.lit(i) for i, _ in pairs]), F.col("_pair") + 1)
+    k2 = F.element_at(F.array(*[F.lit(j) for _, j in pairs]), F.col("_pair") + 1)
+    long = (copies.select(idc, "_pair", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(cls_of[c]).alias("cls"),
+                 F.col(c).alias("value")) for c in feats])).alias("v"))
+        .where((F.col("v.cls") == k1) | (F.col("v.cls") == k2))
+        .select(idc, "_pair", "v.feature", "v.value"))
+    counts = long.groupBy("_pair", "feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    # Distinct values per (pair, feature); the running count gives each value's average rank.
+    w = (Window.partitionBy("_pair", "feature").orderBy("value")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(
+        "_pair", "feature", "value",
+        (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2.0).alias("_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("_pair", "feature")).alias("_levels"))
+    ranked = long.join(ranks, ["_pair", "feature", "value"])
+    wide = ranked.groupBy("_pair", idc).pivot("feature", feats).agg(F.first("_rank"))
+    levels = (ranks.groupBy("_pair").pivot("feature", feats).agg(F.first("_levels")))
+    sums = [F.count(F.lit(1)).alias("_n")]
+    for a in feats:
+        sums += [F.sum(a).alias(f"{a}__s"), F.sum(F.col(a) * F.col(a)).alias(f"{a}__q")]
+    for i, a in enumerate(feats):
+        for b in feats[i + 1:]:
+            if cls_of[a] <= cls_of[b]:
+                sums.append(F.sum(F.col(a) * F.col(b)).alias(f"{a}__x__{b}"))
+            else:
+                sums.append(F.sum(F.col(b) * F.col(a)).alias(f"{a}__x__{b}"))
+    stats = {r["_pair"]: r.asDict() for r in wide.groupBy("_pair").agg(*sums).collect()}
+    lev = {r["_pair"]: r.asDict() for r in levels.collect()}
+    rows = []
+    for a in feats:
+        for b in feats:
+            ka, kb = sorted((cls_of[a], cls_of[b]))
+            p = pairs.index((ka, kb))
+            rows.append((a, b, _rank_corr(stats.get(p), lev.get(p), a, b)))
+    return ds.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, "
+                                                 "spearman double")
+
+
+def _rank_corr(st: dict | None, lev: dict | None, a: str, b: str) -> float | None:
+    if not st or st["_n"] < 2 or not lev or (lev.get(a) or 0) < 2 or (lev.get(b) or 0) < 2:
+        return None
+    n = st["_n"]
+    sa, qa, sb, qb = st[f"{a}__s"], st[f"{a}__q"], st[f"{b}__s"], st[f"{b}__q"]
+    if a == b:
+        sab = qa
+    else:
+        key = f"{a}__x__{b}" if f"{a}__x__{b}" in st else f"{b}__x__{a}"
+        sab = st[key]
+    va, vb = n * qa - sa * sa, n * qb - sb * sb
+    if va <= 0 or vb <= 0:
+        return None
+    r = (n * sab - sa * sb) / (va * vb) ** 0.5
+    return max(-1.0, min(1.0, r))
