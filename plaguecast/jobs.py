@@ -448,11 +448,32 @@ def _settings():
     return RunSettings()
 
 
+def _final_model(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """The training dataset and the path of its final model in the shared model registry."""
+    from plaguecast.plans.learn import final_bundle
+    from plaguecast.session import shared_dir
+    ds = training_dataset(spark, root).cache()
+    return ds, final_bundle(spark, ds, _settings(), f"{shared_dir(spark)}/model-registry")
+
+
+def _evaluation_scores(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from plaguecast.plans.learn import score_with_bundle as score
+    from plaguecast.plans.training_data import period_text
+    settings = _settings()
+    ds, path = _final_model(spark, root)
+    evaluation = ds.where(period_text(settings).isin(*settings.evaluation_periods))
+    return score(spark, path, evaluation).join(
+        evaluation.select("record_id", F.col("target").cast("int").alias("actual_target")),
+        "record_id")
+
+
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees fitted on all training periods, scoring the evaluation periods."""
-    from plaguecast.plans.learn import fit_and_score_final
-    _, preds = fit_and_score_final(training_dataset(spark, root).cache(), _settings())
-    return preds
+    return _evaluation_scores(spark, root).select(
+        "record_id", "target_rainy_year", "actual_target",
+        "predicted_probability_raw").withColumnRenamed("predicted_probability_raw",
+                                                        "predicted_probability")
 
 
 def early_stopped_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -481,35 +502,18 @@ def cross_validated_predictions(spark: SparkSession, root: str) -> DataFrame:
     return oof(training_dataset(spark, root).cache(), _settings())
 
 
-def _final_fit(spark: SparkSession, root: str):
-    from pyspark.sql import functions as F
-    from plaguecast.plans.learn import fit_and_score_final, save_bundle
-    from plaguecast.plans.training_data import resolve_roles
-    from plaguecast.session import new_work_path
-    settings = _settings()
-    ds = training_dataset(spark, root).cache()
-    model, preds = fit_and_score_final(ds, settings)
-    path = new_work_path(spark, "model-bundle")
-    threshold = settings.fixed_threshold
-    save_bundle(spark, model, path, settings, resolve_roles(ds.schema, settings),
-                {"method": "none"}, threshold)
-    evaluated = preds.select(
-        "record_id", "target_rainy_year", "actual_target",
-        F.col("predicted_probability").alias("predicted_probability_raw"),
-        F.col("predicted_probability").alias("predicted_probability"),
-        (F.col("predicted_probability") >= F.lit(threshold)).cast("int").alias("predicted_class"))
-    return ds, path, evaluated
-
-
 def final_fit_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Refit on all training periods, score the evaluation periods, save the model bundle."""
-    return _final_fit(spark, root)[2]
+    """Refit on all training periods (all rounds kept), save the model bundle and score the
+    evaluation periods with its calibrator (none by default) and fixed threshold."""
+    return _evaluation_scores(spark, root).select(
+        "record_id", "target_rainy_year", "actual_target", "predicted_probability_raw",
+        "predicted_probability", "predicted_class")
 
 
 def score_with_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Every dataset row scored with the saved model bundle."""
     from plaguecast.plans.learn import score_with_bundle as score
-    ds, path, _ = _final_fit(spark, root)
+    ds, path = _final_model(spark, root)
     return score(spark, path, ds)
 
 
@@ -581,3 +585,21 @@ def tune_and_train_model(spark: SparkSession, root: str) -> DataFrame:
     from plaguecast.session import new_work_path
     return search_stage(spark, training_dataset(spark, root), _settings(),
                         new_work_path(spark, "search"))
+
+
+def shap_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute SHAP value per feature of the final model, on a seeded sample of at
+    most 1,000 evaluation rows, in descending order."""
+    from pyspark.ml import PipelineModel
+    from plaguecast.plans.explain import load_trees, mean_abs_shap, seeded_sample
+    from plaguecast.plans.learn import load_bundle
+    from plaguecast.plans.training_data import period_text
+    from plaguecast.session import new_work_path
+    settings = _settings()
+    ds, path = _final_model(spark, root)
+    pipeline, meta = load_bundle(spark, path)
+    trees = load_trees(spark, pipeline.stages[-1], new_work_path(spark, "shap-model"))
+    evaluation = ds.where(period_text(settings).isin(*settings.evaluation_periods))
+    sample = seeded_sample(evaluation, settings.id_column, settings.shap_rows, settings.seed)
+    inputs = PipelineModel(pipeline.stages[:-1]).transform(sample)
+    return mean_abs_shap(spark, inputs, trees, meta["model_inputs"])

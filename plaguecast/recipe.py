@@ -76,7 +76,9 @@ class RunSettings:
     num_trees: int = 500
     learning_rate: float = 0.05
     max_depth: int = 6
-    min_rows_per_leaf: int = 1
+    # The depth-6 booster default also floors a leaf's hessian sum at 1; with a logistic
+    # hessian of at most 0.25 per row, that is at least four rows per leaf.
+    min_rows_per_leaf: int = 4
     row_sampling: float = 1.0
     column_sampling: float = 1.0
     early_stopping_rounds: int = 50
