@@ -15,6 +15,7 @@ from plaguecast import recipe
 from plaguecast.functions.columns import safe_ratio
 from plaguecast.plans.features import enso_features
 from plaguecast.plans.spine import SPINE_COLUMNS, label_spine
+from plaguecast.session import materialize
 
 COVERAGE_FLAGS = (
     "has_target_year_rainy_climate", "has_prior_rainy_climate_history", "has_any_productividad",
@@ -82,7 +83,7 @@ def audit_season_labels(samples: DataFrame, outlook: DataFrame, monthly: DataFra
                         climate: DataFrame, production: DataFrame,
                         snapshots: DataFrame) -> DataFrame:
     """Every lot-year's label columns with QA counts, ENSO availability and source coverage."""
-    spine = audit_spine_base(samples)
+    spine = materialize(audit_spine_base(samples))
     enso = enso_features(spine, outlook, monthly).select(
         *KEY, F.col("enso_has_core_forecast_windows").alias("has_core_enso_forecast"),
         *[F.col(f"enso_jan_{i}").alias(f"enso_{i}_january")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plaguecast import recipe
 from plaguecast.plans import features
 from plaguecast.plans.spine import label_spine, yearly_outcomes
+from plaguecast.session import materialize
 from plaguecast.sources.shapes import load_shape_snapshots
 
 SPINE_KEY = list(features.SPINE_KEY)
@@ -71,7 +72,8 @@ def assemble_dataset(spine: DataFrame, families: dict[str, DataFrame]) -> DataFr
 
 def build_training_dataset(inputs: RecipeInputs, limit: int = 0) -> DataFrame:
     """The 89-column training dataset; ``limit`` > 0 keeps the first rows by (year, lot)."""
-    spine = label_spine(inputs.samples)
+    # Five families and the assembly read the spine: compute it once.
+    spine = materialize(label_spine(inputs.samples))
     ds = assemble_dataset(spine, feature_families(spine, inputs))
     if limit and limit > 0:
         ds = ds.orderBy("target_rainy_year", "lot_key").limit(limit)
