@@ -568,9 +568,10 @@ def training_diagnostics_stage(spark: SparkSession, root: str) -> DataFrame:
 def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
     """Run the baseline stage; returns out-of-fold and evaluation metric rows."""
     from plaguecast.plans.stages import baseline_stage
-    from plaguecast.session import new_work_path
+    from plaguecast.session import new_work_path, shared_dir
     return baseline_stage(spark, training_dataset(spark, root), _settings(),
-                          new_work_path(spark, "baseline"))
+                          new_work_path(spark, "baseline"),
+                          registry=f"{shared_dir(spark)}/model-registry")
 
 
 def search_hyperparameters(spark: SparkSession, root: str) -> DataFrame:

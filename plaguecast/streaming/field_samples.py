@@ -47,12 +47,16 @@ def _taken_keys(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rid, src
 
 
-def resolve_arrivals(candidates: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_arrivals(candidates: DataFrame) -> DataFrame:
     """Accepted rows among ``candidates`` (columns ``_rid``, ``_src``, ``ORDER``) under the
-    rule: accept a row when no earlier accepted row shares its record id or source triple."""
+    rule: accept a row when no earlier accepted row shares its record id or source triple.
+
+    Every round accepts at least the earliest remaining row, so the loop ends; the number
+    of rounds is the length of the longest chain of rows linked by shared keys.
+    """
     accepted = None
     remaining = candidates
-    for _ in range(max_rounds):
+    while True:
         first_rid = remaining.groupBy("_rid").agg(F.min(ORDER).alias("_r1"))
         first_src = remaining.groupBy("_src").agg(F.min(ORDER).alias("_s1"))
         ranked = remaining.join(first_rid, "_rid").join(first_src, "_src")
