@@ -8,6 +8,8 @@ no loop launches a job per column.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,16 +173,7 @@ def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
     ranked = long.join(ranks, ["_pair", "feature", "value"])
     wide = ranked.groupBy("_pair", idc).pivot("feature", feats).agg(F.first("_rank"))
     levels = (ranks.groupBy("_pair").pivot("feature", feats).agg(F.first("_levels")))
-    sums = [F.count(F.lit(1)).alias("_n")]
-    for a in feats:
-        sums += [F.sum(a).alias(f"{a}__s"), F.sum(F.col(a) * F.col(a)).alias(f"{a}__q")]
-    for i, a in enumerate(feats):
-        for b in feats[i + 1:]:
-            if cls_of[a] <= cls_of[b]:
-                sums.append(F.sum(F.col(a) * F.col(b)).alias(f"{a}__x__{b}"))
-            else:
-                sums.append(F.sum(F.col(b) * F.col(a)).alias(f"{a}__x__{b}"))
-    stats = {r["_pair"]: r.asDict() for r in wide.groupBy("_pair").agg(*sums).collect()}
+    stats = _rank_sums(wide, feats)
     lev = {r["_pair"]: r.asDict() for r in levels.collect()}
     rows = []
     for a in feats:
@@ -192,6 +185,48 @@ def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
                                                  "spearman double")
 
 
+def _rank_sums(wide: DataFrame, feats: list[str]) -> dict[int, dict]:
+    """Per class pair: row count and the sums of ranks, squared ranks and rank products.
+
+    Each task turns its rows into one rank matrix per class pair and adds up ``R.T @ R``
+    with numpy; the partial sums (bounded by pairs x features^2) are then added by a
+    grouped aggregate.  Absent features hold NULL and contribute nothing.
+    """
+    d = len(feats)
+
+    def partial(batches):
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            for pair, grp in pdf.groupby("_pair"):
+                r = grp[feats].to_numpy(dtype=float)
+                r = np.nan_to_num(r, nan=0.0)
+                cur = acc.setdefault(int(pair), [0, np.zeros(d), np.zeros((d, d))])
+                cur[0] += len(grp)
+                cur[1] += r.sum(axis=0)
+                cur[2] += r.T @ r
+        for pair, (n, s, g) in acc.items():
+            idx = np.arange(d)
+            yield pd.DataFrame({
+                "_pair": pair, "a": np.repeat(idx, d), "b": np.tile(idx, d),
+                "n": n, "sa": np.repeat(s, d), "sab": g.ravel()})
+
+    sums = (wide.select("_pair", *feats)
+            .mapInPandas(partial, "_pair int, a int, b int, n long, sa double, sab double")
+            .groupBy("_pair", "a", "b")
+            .agg(F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sab").alias("sab")))
+    out: dict[int, dict] = {}
+    for r in sums.collect():
+        st = out.setdefault(r["_pair"], {})
+        a, b = feats[r["a"]], feats[r["b"]]
+        st["_n"] = r["n"]
+        if a == b:
+            st[f"{a}__s"] = r["sa"]
+            st[f"{a}__q"] = r["sab"]
+        elif r["a"] < r["b"]:
+            st[f"{a}__x__{b}"] = r["sab"]
+    return out
+
+
 def _rank_corr(st: dict | None, lev: dict | None, a: str, b: str) -> float | None:
     if not st or st["_n"] < 2 or not lev or (lev.get(a) or 0) < 2 or (lev.get(b) or 0) < 2:
         return None

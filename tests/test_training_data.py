@@ -75,3 +75,18 @@ def test_collisions_and_top_values(spark):
     s = categorical_summary(df, ["v"]).first()
     assert s["top_value"] is None and s["top_count"] == 2 and s["cardinality"] == 5
     assert math.isclose(s["missing_rate"], 2 / 7)
+
+
+def test_spearman_pairwise_complete(spark):
+    from plaguecast.plans.diagnostics import spearman_matrix
+    # x = 1, 2, 3, NULL and y = 1, 2, 3, 0 correlate perfectly on their complete rows.
+    rows = [("a", "2019", 0, "k", 1.0, 1.0, 5.0), ("b", "2019", 1, "k", 2.0, 2.0, 5.0),
+            ("c", "2020", 0, "k", 3.0, 3.0, 5.0), ("d", "2020", 1, "k", None, 0.0, 5.0)]
+    df = spark.createDataFrame(rows, "record_id string, target_rainy_year string, target int, "
+                                     "category string, x double, y double, flat double")
+    got = {(r["feature_a"], r["feature_b"]): r["spearman"]
+           for r in spearman_matrix(df, _settings()).collect()}
+    assert got[("x", "y")] == pytest.approx(1.0) and got[("y", "x")] == pytest.approx(1.0)
+    assert got[("x", "x")] == pytest.approx(1.0)
+    assert got[("flat", "x")] is None and got[("flat", "flat")] is None
+    assert len(got) == 9
