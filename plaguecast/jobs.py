@@ -106,6 +106,13 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     return build_training_dataset(inputs_from_tables(spark, root))
 
 
+def _stored_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The training dataset written once to the shared folder, for jobs that read it in
+    several Spark jobs (statistics first, then the rows)."""
+    from plaguecast.session import materialize
+    return materialize(training_dataset(spark, root))
+
+
 def training_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
     """Identity, label and status columns of the training dataset."""
     return training_dataset(spark, root).select(
@@ -333,7 +340,7 @@ def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Ordered validation checks of the training dataset."""
     from plaguecast.plans.training_data import validation_report
     from plaguecast.recipe import RunSettings
-    return validation_report(training_dataset(spark, root), RunSettings())
+    return validation_report(_stored_dataset(spark, root), RunSettings())
 
 
 def _categoricals(spark: SparkSession, root: str) -> tuple[DataFrame, tuple[str, ...]]:
@@ -390,7 +397,7 @@ def _diagnostic(name: str):
         from plaguecast.plans import diagnostics, training_data
         from plaguecast.recipe import RunSettings
         fn = getattr(diagnostics, name, None) or getattr(training_data, name)
-        return fn(training_dataset(spark, root), RunSettings())
+        return fn(_stored_dataset(spark, root), RunSettings())
     return run
 
 
@@ -418,7 +425,7 @@ def approx_numeric_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Distribution summary with approximate percentiles."""
     from plaguecast.plans.diagnostics import numeric_distributions as dist
     from plaguecast.recipe import RunSettings
-    return dist(training_dataset(spark, root), RunSettings(), approximate=True)
+    return dist(_stored_dataset(spark, root), RunSettings(), approximate=True)
 
 
 def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +459,7 @@ def _final_model(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """The training dataset and the path of its final model in the shared model registry."""
     from plaguecast.plans.learn import final_bundle
     from plaguecast.session import shared_dir
-    ds = training_dataset(spark, root).cache()
+    ds = _stored_dataset(spark, root)
     return ds, final_bundle(spark, ds, _settings(), f"{shared_dir(spark)}/model-registry")
 
 
@@ -483,7 +490,7 @@ def early_stopped_fit(spark: SparkSession, root: str) -> DataFrame:
     from plaguecast.plans.learn import BoosterParams, fit_model, predict
     from plaguecast.plans.training_data import period_text, resolve_roles
     settings = _settings()
-    ds = training_dataset(spark, root).cache()
+    ds = _stored_dataset(spark, root)
     roles = resolve_roles(ds.schema, settings)
     fit = ds.where(period_text(settings).isin(*settings.train_periods[:-1]))
     stop = ds.where(period_text(settings) == settings.train_periods[-1])
@@ -499,7 +506,7 @@ def early_stopped_fit(spark: SparkSession, root: str) -> DataFrame:
 def cross_validated_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward out-of-fold predictions with early stopping per fold."""
     from plaguecast.plans.learn import cross_validated_predictions as oof
-    return oof(training_dataset(spark, root).cache(), _settings())
+    return oof(_stored_dataset(spark, root), _settings())
 
 
 def final_fit_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
@@ -561,7 +568,7 @@ def training_diagnostics_stage(spark: SparkSession, root: str) -> DataFrame:
     """Run the diagnostics stage; reports go under the shared folder, one row per report."""
     from plaguecast.plans.stages import diagnostics_stage
     from plaguecast.session import new_work_path
-    return diagnostics_stage(training_dataset(spark, root).cache(), _settings(),
+    return diagnostics_stage(_stored_dataset(spark, root), _settings(),
                              new_work_path(spark, "diagnostics"))
 
 
@@ -569,7 +576,7 @@ def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
     """Run the baseline stage; returns out-of-fold and evaluation metric rows."""
     from plaguecast.plans.stages import baseline_stage
     from plaguecast.session import new_work_path, shared_dir
-    return baseline_stage(spark, training_dataset(spark, root), _settings(),
+    return baseline_stage(spark, _stored_dataset(spark, root), _settings(),
                           new_work_path(spark, "baseline"),
                           registry=f"{shared_dir(spark)}/model-registry")
 
@@ -577,14 +584,14 @@ def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
 def search_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
     """Seeded hyperparameter trials of walk-forward cross-validation."""
     from plaguecast.plans.learn import search_hyperparameters as search
-    return search(training_dataset(spark, root), _settings())
+    return search(_stored_dataset(spark, root), _settings())
 
 
 def tune_and_train_model(spark: SparkSession, root: str) -> DataFrame:
     """Run the search stage: the search, then the baseline stage with the best parameters."""
     from plaguecast.plans.stages import search_stage
     from plaguecast.session import new_work_path
-    return search_stage(spark, training_dataset(spark, root), _settings(),
+    return search_stage(spark, _stored_dataset(spark, root), _settings(),
                         new_work_path(spark, "search"))
 
 
