@@ -25,7 +25,7 @@ ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
 def normalize_text(value: str | None) -> str | None:
-    """Normalize one value (the reference definition, also used per pandas batch)."""
+    """Normalize one value; the pandas path applies this to each non-ASCII value."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value.strip().upper())

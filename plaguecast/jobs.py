@@ -321,10 +321,10 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def read_training_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Write the training dataset as a new version under the shared folder, read it back."""
+    from plaguecast.plans.dataset import build_and_write_dataset
     from plaguecast.session import new_work_path
-    from plaguecast.sources.datasets import read_dataset, write_dataset
-    manifest = write_dataset(spark, training_dataset(spark, root),
-                             new_work_path(spark, "datasets"), "model1_january", "v001")
+    from plaguecast.sources.datasets import read_dataset
+    manifest = build_and_write_dataset(spark, root, new_work_path(spark, "datasets"))
     return read_dataset(spark, manifest["path"]).select(
         "record_id", "lot_key", "target_rainy_year", "target")
 

@@ -101,3 +101,39 @@ def recipe_text_hashes(sources: dict[str, str]) -> dict[str, str]:
 
 def manifest_json(payload: dict) -> str:
     return json.dumps(payload, indent=2, sort_keys=True, default=str)
+
+
+def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
+                            recipe_name: str = "model1_january", version: str = "v001",
+                            limit: int = 0) -> dict:
+    """Build the dataset from the tables under ``root`` and write it as one version.
+
+    Fails before building when the shape snapshot source is missing.  The manifest
+    records the row count of every family, the dataset summary and fingerprint, the
+    label rule and a hash of each recipe step's code.
+    """
+    import inspect
+
+    from plaguecast.session import path_exists
+    from plaguecast.sources.datasets import write_dataset
+    from plaguecast.sources.tables import table_path
+    if not path_exists(spark, table_path(root, "lot_shapes")):
+        raise FileNotFoundError("the lot shape snapshot source is missing; nothing was built")
+    inputs = inputs_from_tables(spark, root)
+    spine = materialize(label_spine(inputs.samples))
+    families = feature_families(spine, inputs)
+    ds = assemble_dataset(spine, families)
+    if limit and limit > 0:
+        ds = ds.orderBy("target_rainy_year", "lot_key").limit(limit)
+    steps = {"label_spine": label_spine, "enso": features.enso_features,
+             "climate_history": features.climate_history_features,
+             "infestation_history": features.infestation_history_features,
+             "production": features.production_features, "shape": features.shape_features,
+             "assemble": assemble_dataset}
+    extra = {
+        "family_rows": {"spine": spine.count(),
+                        **{name: fam.count() for name, fam in families.items()}},
+        "recipe_hashes": recipe_text_hashes({n: inspect.getsource(f) for n, f in steps.items()}),
+        "row_limit": limit,
+    }
+    return write_dataset(spark, ds, output_dir, recipe_name, version, extra)

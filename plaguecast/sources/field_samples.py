@@ -3,7 +3,7 @@
 A delivery is a table of text columns named like the loaded sample table.  Every value
 is checked against the type the loaded table declares; keys are checked within the
 delivery and against the loaded table.  All checks run as column expressions and
-semi-joins in one distributed plan; only the verdict (any violation or not) reaches
+semi-joins in one distributed plan; only the outcome (any violation or not) reaches
 the driver before the append.
 """
 
