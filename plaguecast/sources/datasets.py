@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from plaguecast import recipe
 from plaguecast.operators.fingerprint import content_digest
-from plaguecast.session import (is_directory, list_files, path_exists, rename_path,
-                                write_text)
+from plaguecast.session import (is_directory, list_files, path_exists, read_text,
+                                rename_path, write_text)
 
 
 MANIFEST_NAME = "_manifest.json"
@@ -152,5 +152,4 @@ def write_dataset(spark: SparkSession, ds: DataFrame, output_dir: str, recipe_na
 
 
 def read_manifest(spark: SparkSession, dataset: str) -> dict:
-    return json.loads(spark.read.text(f"{dataset.rstrip('/')}/{MANIFEST_NAME}",
-                                      wholetext=True).first()[0])
+    return json.loads(read_text(spark, f"{dataset.rstrip('/')}/{MANIFEST_NAME}"))
