@@ -611,3 +611,11 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
     sample = seeded_sample(evaluation, settings.id_column, settings.shap_rows, settings.seed)
     inputs = PipelineModel(pipeline.stages[:-1]).transform(sample)
     return mean_abs_shap(spark, inputs, trees, meta["model_inputs"])
+
+
+def lot_alerts_by_mill(spark: SparkSession, root: str) -> DataFrame:
+    """The January alert report: per mill and target year, lots scored by the saved model,
+    alerts raised at its threshold, and the mean calibrated infestation probability."""
+    from plaguecast.plans.learn import alert_report, score_with_bundle as score
+    ds, path = _final_model(spark, root)
+    return alert_report(score(spark, path, ds), ds)

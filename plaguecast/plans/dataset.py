@@ -8,7 +8,6 @@ lot-years enter the dataset, and ``record_id`` identifies each of them.
 from __future__ import annotations
 
 import hashlib
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,10 +98,6 @@ def recipe_text_hashes(sources: dict[str, str]) -> dict[str, str]:
             for name, text in sources.items()}
 
 
-def manifest_json(payload: dict) -> str:
-    return json.dumps(payload, indent=2, sort_keys=True, default=str)
-
-
 def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
                             recipe_name: str = "model1_january", version: str = "v001",
                             limit: int = 0) -> dict:

@@ -78,15 +78,6 @@ def enso_features(spine: DataFrame, outlook: DataFrame, monthly: DataFrame) -> D
 
 # ---------------------------------------------------------------- climate
 
-CLIMATE_SUMS = (("annual_rainy_precip_sum_mm", "precipitacion_sum"),
-                ("annual_rainy_eto_sum_mm", "eto_sum"))
-CLIMATE_YEARLY = (
-    "annual_rainy_precip_sum_mm", "annual_rainy_eto_sum_mm", "annual_rainy_temp_mean_c",
-    "annual_rainy_temp_max_c", "annual_rainy_temp_min_c", "annual_rainy_relative_humidity_pct",
-    "annual_rainy_radiation_sum", "annual_rainy_heat_index_max", "annual_rainy_leaf_wetness_mean",
-)
-
-
 def rainy_season_climate(climate: DataFrame, spine: DataFrame) -> DataFrame:
     """June-October climate per spine lot and calendar year (exact key match, no trimming)."""
     lo, hi = recipe.CLIMATE_MONTHS

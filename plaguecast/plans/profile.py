@@ -18,16 +18,6 @@ from plaguecast.plans.spine import DUPLICATE_FLAG
 DATE_NAME_PARTS = ("fecha", "date", "inicio", "cierre")
 LOT_KEY_NAMES = ("lote", "cod_cg", "lot_id")
 
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("column_count", T.IntegerType()),
-    T.StructField("row_count", T.LongType()), T.StructField("date_column", T.StringType()),
-    T.StructField("date_min", T.DateType()), T.StructField("date_max", T.DateType()),
-    T.StructField("lot_key_column", T.StringType()),
-    T.StructField("distinct_lots", T.LongType()), T.StructField("key_len_min", T.IntegerType()),
-    T.StructField("key_len_max", T.IntegerType()),
-])
-
-
 def date_like_column(df: DataFrame) -> str | None:
     """First column whose lower-case name contains a date-like word."""
     for f in df.schema.fields:

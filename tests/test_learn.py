@@ -84,3 +84,17 @@ def test_reloaded_bundle_scores_the_same(spark, planted, tmp_path):
     for r in scored.collect():
         assert math.isclose(r["predicted_probability"], want[r["record_id"]], abs_tol=1e-12)
         assert r["predicted_class"] == int(r["predicted_probability"] >= 0.5)
+
+
+def test_alert_report_matches_row_counts(spark, planted, tmp_path):
+    from plaguecast.plans.learn import alert_report
+    model, _ = fit_and_score_final(planted, SETTINGS, PARAMS)
+    roles = resolve_roles(planted.schema, SETTINGS)
+    save_bundle(spark, model, str(tmp_path / "b"), SETTINGS, roles, {"method": "none"}, 0.5)
+    rows = planted.withColumn("ingenio", F.coalesce("variety", F.lit("none")))
+    scored = score_with_bundle(spark, str(tmp_path / "b"), rows)
+    got = {(r["ingenio"], r["target_rainy_year"]): (r["lots"], r["alerts"])
+           for r in alert_report(scored, rows, lot_column="lot").collect()}
+    pdf = scored.join(rows.select("record_id", "ingenio", "lot"), "record_id").toPandas()
+    for (mill, year), grp in pdf.groupby(["ingenio", "target_rainy_year"]):
+        assert got[(mill, year)] == (grp["lot"].nunique(), int(grp["predicted_class"].sum()))
