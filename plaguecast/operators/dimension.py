@@ -1,20 +1,21 @@
-"""Joins to small dimension tables, broadcast only behind a measured size bound."""
+"""Joins to small dimension tables whose broadcast is decided by measured size.
+
+The dimensions joined here are aggregated to one row per year (or per score bucket)
+before the join.  Their broadcast is left to Spark's two size checks instead of a hint:
+the planner broadcasts a side only when its estimated size (never more than the size of
+the tables it is computed from) is below ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks the real size of the shuffled side at run time and switches
+a sort-merge join to a broadcast join only when it is small.  Beyond those limits the join
+stays a shuffle join, so nothing unbounded is ever broadcast, and no extra job is spent
+counting rows up front.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# A per-year dimension has one row per calendar year; far below this bound.
-MAX_BROADCAST_ROWS = 100_000
-
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list | str, how: str = "left",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``dim`` to ``fact``, broadcasting ``dim`` only when it has at most ``max_rows`` rows.
 
-    The row count is taken on the (already aggregated) dimension, which is cheap.  Beyond
-    the bound the join is left to the planner, which shuffles both sides.
-    """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list | str,
+                   how: str = "left") -> DataFrame:
+    """Join ``dim`` to ``fact``; Spark broadcasts ``dim`` only when its size is measured small."""
+    return fact.join(dim, on, how)
