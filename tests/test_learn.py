@@ -98,3 +98,22 @@ def test_alert_report_matches_row_counts(spark, planted, tmp_path):
     pdf = scored.join(rows.select("record_id", "ingenio", "lot"), "record_id").toPandas()
     for (mill, year), grp in pdf.groupby(["ingenio", "target_rainy_year"]):
         assert got[(mill, year)] == (grp["lot"].nunique(), int(grp["predicted_class"].sum()))
+
+
+def test_search_trials_are_seeded_and_in_range(spark, planted, monkeypatch):
+    from plaguecast.plans import learn
+    from plaguecast.plans.learn import best_trial, draw_trials, search_hyperparameters
+    assert draw_trials(5, 42) == draw_trials(5, 42) and draw_trials(5, 42) != draw_trials(5, 7)
+    for p in draw_trials(50, 42):
+        for name, (lo, hi) in learn.SEARCH_SPACE.items():
+            assert lo <= getattr(p, name) <= hi
+    # The end-to-end run uses small ensembles so the test stays short.
+    monkeypatch.setitem(learn.SEARCH_SPACE, "num_trees", (5, 10))
+    small = RunSettings(**{**SETTINGS.__dict__, "search_trials": 2})
+    trials = search_hyperparameters(planted, small)
+    rows = trials.orderBy("trial").collect()
+    assert [r["trial"] for r in rows] == [0, 1]
+    assert all(r["objective"] is not None and 0 <= r["objective"] <= 1 for r in rows)
+    best = best_trial(trials)
+    top = max(rows, key=lambda r: (r["objective"], -r["trial"]))
+    assert best.num_trees == top["num_trees"]
