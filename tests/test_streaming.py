@@ -113,3 +113,17 @@ def test_stream_spine_equals_batch_spine_with_late_years(spark, data_dir, tmp_pa
     got = latest_spine(spark, str(tmp_path / "spine")).toPandas()
     want = label_spine(samples).toPandas()
     assert_same_rows(got, want)
+
+
+def test_quarantine_keeps_every_rejected_row_with_its_problem(spark, small_root, tmp_path):
+    from plaguecast.sources.publish import read_appended
+    loaded = read_table(spark, small_root, "pest_samples")
+    batch = read_table(spark, small_root, "pest_sample_batch")
+    process_batch(spark, batch, 0, loaded.schema, loaded, str(tmp_path / "t"),
+                  str(tmp_path / "q"))
+    accepted = accepted_rows(spark, str(tmp_path / "t"), loaded.schema).count()
+    quarantined = read_appended(spark, str(tmp_path / "q"))
+    assert accepted + quarantined.count() == batch.count()
+    problems = [r["problem"] for r in quarantined.select("problem").collect()]
+    assert all(problems)
+    assert any("bad_value" in p for p in problems) and "duplicate_key" in problems
