@@ -468,6 +468,11 @@ def _evaluation_scores(spark: SparkSession, root: str) -> DataFrame:
     from plaguecast.plans.learn import score_with_bundle as score
     from plaguecast.plans.training_data import period_text
     settings = _settings()
+    if not settings.evaluation_periods:
+        # Without evaluation periods nothing is fitted, saved or returned.
+        return spark.createDataFrame(
+            [], "record_id string, target_rainy_year int, predicted_probability_raw double, "
+                "predicted_probability double, predicted_class int, actual_target int")
     ds, path = _final_model(spark, root)
     evaluation = ds.where(period_text(settings).isin(*settings.evaluation_periods))
     return score(spark, path, evaluation).join(
