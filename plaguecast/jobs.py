@@ -624,3 +624,15 @@ def lot_alerts_by_mill(spark: SparkSession, root: str) -> DataFrame:
     from plaguecast.plans.learn import alert_report, score_with_bundle as score
     ds, path = _final_model(spark, root)
     return alert_report(score(spark, path, ds), ds)
+
+
+def score_next_season(spark: SparkSession, root: str) -> DataFrame:
+    """Risk scores for the season after the last evaluation period: every known lot's
+    features as of 31 January of that year, scored with the saved final model."""
+    from plaguecast.plans.dataset import prediction_frame
+    from plaguecast.plans.learn import score_with_bundle as score
+    settings = _settings()
+    year = max(int(p) for p in settings.train_periods + settings.evaluation_periods) + 1
+    _, path = _final_model(spark, root)
+    frame = prediction_frame(inputs_from_tables(spark, root), year)
+    return score(spark, path, frame).join(frame.select("record_id", "lot_key"), "record_id")

@@ -132,3 +132,21 @@ def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
         "row_limit": limit,
     }
     return write_dataset(spark, ds, output_dir, recipe_name, version, extra)
+
+
+def prediction_frame(inputs: RecipeInputs, target_year: int) -> DataFrame:
+    """Feature rows for the coming season: every lot seen in the spine, at ``target_year``.
+
+    The same five families as the training dataset, with the same cutoffs, but no label:
+    on 31 January of ``target_year`` these rows are what the model is asked to score.
+    """
+    spine = label_spine(inputs.samples)
+    # Each lot keeps the productivity key of its most recent spine year.
+    probes = materialize(
+        spine.groupBy("lot_key")
+        .agg(F.max_by("productivity_lot_key", "target_rainy_year").alias("productivity_lot_key"))
+        .withColumn("target_rainy_year", F.lit(int(target_year))))
+    out = probes
+    for fam in feature_families(probes, inputs).values():
+        out = out.join(fam, SPINE_KEY, "left")
+    return add_record_id(out)

@@ -86,3 +86,18 @@ def test_no_leakage_from_after_the_cutoff(spark, data_dir):
         (F.col("lot_key") == probe["lot_key"]) & (F.col("target_rainy_year") > year))
     if later.count():
         assert later.agg(F.min("hist_rainy_year_count")).first()[0] >= 1
+
+
+def test_prediction_frame_matches_dataset_features(spark, data_dir):
+    from plaguecast.plans.dataset import (build_training_dataset, inputs_from_tables,
+                                          prediction_frame)
+    root = os.path.join(data_dir, "sf0.001")
+    inputs = inputs_from_tables(spark, root)
+    ds = build_training_dataset(inputs).where("target_rainy_year = 2020")
+    frame = prediction_frame(inputs, 2020)
+    feature_cols = [c for c in frame.columns if c not in ("productivity_lot_key",)]
+    assert frame.count() == frame.select("lot_key").distinct().count()
+    got = frame.join(ds.select("record_id"), "record_id").select(*feature_cols).toPandas()
+    want = ds.select(*feature_cols).toPandas()
+    assert len(want) > 0
+    assert_same_rows(got, want)
