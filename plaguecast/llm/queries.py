@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, exact_copies, sharding
+from plaguecast.llm import bpe, exact_copies, near_copies, repeats, sharding
 
 SHARDS = 8
 
@@ -44,3 +44,14 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical texts with the one document of each group that stays."""
     return exact_copies.exact_copies(documents(spark, root))
+
+
+def near_document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints that differ in at most two bits."""
+    return near_copies.near_copies(documents(spark, root), shingle=3, distance=2)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words left in each document once passages that occur earlier are removed."""
+    return repeats.without_repeats(documents(spark, root), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
