@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, exact_copies, near_copies, repeats, sharding
+from plaguecast.llm import bpe, digests, exact_copies, near_copies, repeats, sharding
 
 SHARDS = 8
 
@@ -55,3 +55,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words left in each document once passages that occur earlier are removed."""
     return repeats.without_repeats(documents(spark, root), length=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of each document, compared with an edited version and with the next document."""
+    return digests.compared_with_edits(documents(spark, root))
