@@ -15,6 +15,7 @@ _SEED = 20_190_531
 _TABLE = 1 << 16
 _random = np.random.default_rng(_SEED)
 _CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_NONE, _ZERO = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _CODES[_BLANK] = 0
@@ -32,18 +33,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end byte and 64-bit hash of every word of a text."""
     data = np.frombuffer(text, dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(~_BLANK[data], prepend=False, append=False))
+    if not len(data):
+        return _NONE, _NONE, _NONE.astype(np.uint64)
+    blank = _BLANK[data]
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    edges = np.concatenate([_ZERO[int(blank[0]):], edges, _ZERO[int(blank[-1]):] + len(data)])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return starts, ends, np.zeros(0, dtype=np.uint64)
+        return starts, ends, _NONE.astype(np.uint64)
     first = starts[0]
     data = data[first:]
-    place = np.arange(len(data)) - np.repeat(starts - first, np.diff(starts, append=len(text)))
-    if place.max() < _TABLE:
-        weights = _POWERS[place]
+    offsets = starts - first
+    spans = np.concatenate([offsets[1:], [len(data)]]) - offsets
+    place = np.arange(len(data)) - np.repeat(offsets, spans)
+    if spans.max() <= _TABLE:
+        weights = _POWERS.take(place)
     else:
         weights = _POWERS[place % _TABLE] * (2 * (place // _TABLE) + 1).astype(np.uint64)
-    return starts, ends, mixed(np.add.reduceat(_CODES[data] * weights, starts - first))
+    return starts, ends, mixed(np.add.reduceat(_CODES.take(data) * weights, offsets))
 
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, digests, exact_copies, near_copies, repeats, sharding
+from plaguecast.llm import bpe, digests, exact_copies, near_copies, quality, repeats, sharding
 
 SHARDS = 8
+GOOD_ENOUGH = 0.3
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def held_out(folds: int, remainder: int) -> Column:
+    """Whether a document is kept from learning, by the checksum of its doc_id as text."""
+    checksum = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8"))
+    return F.coalesce(checksum % F.lit(folds) == F.lit(remainder), F.lit(False))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Labelled documents that may be learned from: doc_id, text and label."""
+    known = labels.select("doc_id", F.col(label).alias("label")).where(~held_out(5, 0))
+    return docs.select("doc_id", "text").join(known.where("label IS NOT NULL"), "doc_id")
+
+
 def tokenizer_path() -> str:
     """The byte-level tokenizer in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -60,3 +73,12 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def document_digests(spark: SparkSession, root: str) -> DataFrame:
     """Digest of each document, compared with an edited version and with the next document."""
     return digests.compared_with_edits(documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    voters = quality.fit_voters(labelled_documents(docs, labels, "quality"))
+    return docs.select("doc_id", held_out(5, 0).alias("held_out"),
+                       quality.quality_scores(docs, voters).alias("score")).withColumn(
+        "predicted", (F.col("score") >= F.lit(GOOD_ENOUGH)).cast("int"))
