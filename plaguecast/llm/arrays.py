@@ -96,3 +96,16 @@ def blocks(batches: Iterator[pa.RecordBatch], limit: int = 16 << 20) -> Iterator
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for first, last in zip(cuts, cuts[1:]):
             yield batch.slice(first, last - first)
+
+
+def beginnings(text: bytes, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each length, a hash of that many first bytes of every word (of shorter words whole)."""
+    starts, ends, _ = words(text)
+    data = np.frombuffer(text, dtype=np.uint8)
+    sizes, codes, totals = ends - starts, np.zeros(len(starts), dtype=np.uint64), []
+    for k in range(max(lengths)):
+        place = np.minimum(starts + k, len(data) - 1)
+        codes = codes + np.where(k < sizes, _CODES[data[place]] * _POWERS[k], np.uint64(0))
+        if k + 1 in lengths:
+            totals.append(mixed(codes))
+    return totals

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, digests, exact_copies, near_copies, quality, repeats, sharding
+from plaguecast.llm import bpe, digests, exact_copies, near_copies, quality, repeats, sharding, toxicity
 
 SHARDS = 8
 GOOD_ENOUGH = 0.3
+TOXIC = 0.5
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +83,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", held_out(5, 0).alias("held_out"),
                        quality.quality_scores(docs, voters).alias("score")).withColumn(
         "predicted", (F.col("score") >= F.lit(GOOD_ENOUGH)).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels outside the held-out fold."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    model = toxicity.fit_toxicity(labelled_documents(docs, labels, "toxic"))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= F.lit(TOXIC)).cast("int").alias("predicted"))
