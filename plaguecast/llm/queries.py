@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, digests, exact_copies, near_copies, quality, repeats, sharding, toxicity
+from plaguecast.llm import bpe, digests, exact_copies, language_model, near_copies, quality, repeats, sharding, toxicity
 
 SHARDS = 8
 GOOD_ENOUGH = 0.3
@@ -92,3 +92,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score",
         (F.col("score") >= F.lit(TOXIC)).cast("int").alias("predicted"))
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Bigram and unigram log probability of every text, learned outside the held-out fold."""
+    docs = documents(spark, root).select("doc_id", "text", (~held_out(7, 2)).alias("learned"))
+    scores = language_model.language_scores(docs)
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
