@@ -1,6 +1,6 @@
 """Latent-semantic vectors of whole texts, fitted on a bounded sample.
 
-The terms are hashed character triplets and a few signs of a text's make-up: repeated words
+The terms are hashed byte triplets and a few signs of a text's make-up: repeated words
 and word pairs, and words in capitals or with marks.  Term counts are damped, weighted by
 rarity and projected on the leading singular vectors of the sample.
 """
@@ -24,32 +24,36 @@ _CAPITAL = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 _MARK = (_BYTES > 0x20) & (_BYTES < 0x80) & ~_CAPITAL & ((_BYTES < 0x61) | (_BYTES > 0x7A))
 
 
-def terms(text: bytes) -> np.ndarray:
-    """Damped term counts of one text, from its first to its last byte."""
+def triplets(text: bytes) -> np.ndarray:
+    """Damped counts of the hashed byte triplets of one text, as a unit vector."""
     data = np.frombuffer(text, dtype=np.uint8)
-    counts = np.zeros(TERMS, dtype=np.float32)
+    counts = np.zeros(_TRIPLETS, dtype=np.float32)
     for start in range(0, len(data) - 2, _AT_ONCE):
         part = data[start:start + _AT_ONCE + 2].astype(np.uint32)
-        triplets = part[:-2] << np.uint32(16) | part[1:-1] << np.uint32(8) | part[2:]
-        hashes = triplets * np.uint32(0x9E3779B1)
+        codes = part[:-2] << np.uint32(16) | part[1:-1] << np.uint32(8) | part[2:]
+        hashes = codes * np.uint32(0x9E3779B1)
         hashes = (hashes ^ hashes >> np.uint32(15)) * np.uint32(0x85EBCA77)
-        counts[:_TRIPLETS] += np.bincount((hashes >> np.uint32(21)).astype(np.intp), minlength=_TRIPLETS)
+        counts += np.bincount((hashes >> np.uint32(21)).astype(np.intp), minlength=_TRIPLETS)
     np.log1p(counts, out=counts)
-    counts /= max(math.sqrt(counts @ counts), 1e-9)
+    return counts / max(math.sqrt(counts @ counts), 1e-9)
+
+
+def terms(text: bytes) -> np.ndarray:
+    """Triplets and signs of one text, from its first to its last byte."""
     starts, ends, hashes = words(text)
-    number = len(hashes)
+    number, signs = len(hashes), np.zeros(_SIGNS, dtype=np.float32)
     if number:
+        data = np.frombuffer(text, dtype=np.uint8)
         pairs = np.sort(hashes[1:] * np.uint64(31) + hashes[:-1])
         capital, mark = _CAPITAL[data], _MARK[data]
-        signs = [np.count_nonzero(hashes[1:] == hashes[:-1]) / number,
-                 np.count_nonzero(pairs[1:] == pairs[:-1]) / number,
-                 np.count_nonzero(capital[starts] & capital[ends - 1]) / number,
-                 np.count_nonzero(mark[ends - 1]) / number,
-                 np.count_nonzero(mark[starts]) / number,
-                 min(1, 4 * np.count_nonzero(mark) / len(data)),
-                 np.count_nonzero(capital) / len(data)]
-        counts[_TRIPLETS:] = signs
-    return counts
+        signs[:] = [np.count_nonzero(hashes[1:] == hashes[:-1]) / number,
+                    np.count_nonzero(pairs[1:] == pairs[:-1]) / number,
+                    np.count_nonzero(capital[starts] & capital[ends - 1]) / number,
+                    np.count_nonzero(mark[ends - 1]) / number,
+                    np.count_nonzero(mark[starts]) / number,
+                    min(1, 4 * np.count_nonzero(mark) / len(data)),
+                    np.count_nonzero(capital) / len(data)]
+    return np.concatenate([triplets(text), signs])
 
 
 @dataclass(frozen=True)

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, digests, exact_copies, language_model, near_copies, quality, repeats, sharding, toxicity
+from plaguecast.llm import bpe, digests, exact_copies, language_model, mixing, near_copies, quality, repeats, sharding, toxicity
 
 SHARDS = 8
 GOOD_ENOUGH = 0.3
 TOXIC = 0.5
+#: Powers that even out the token shares of sources, languages and topics to train on.
+MIXTURE = {"source": 0.85, "lang": 0.85, "topic": 0.85}
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +102,11 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = language_model.language_scores(docs)
     return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its topic, its calibrated probability and whether it is drawn."""
+    docs = documents(spark, root)
+    topics = mixing.fit_topics(docs)
+    return mixing.sampled(docs.withColumn("topic", mixing.topic(docs, topics)), MIXTURE).select(
+        "doc_id", "source", "lang", "topic", "tokens", "probability", "selected")
