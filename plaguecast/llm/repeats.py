@@ -12,6 +12,7 @@ group once for each block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from plaguecast.llm.arrays import blocks, group_edges, packed, text_bytes, unpacked, windows, words
 
 _LEAST = -(1 << 63)  # stands for a null doc_id, before all others
-_SUFFIXES = ("part int, ids binary, sizes binary, keys binary, places binary, "
-             "repeated binary")
+_SUFFIXES = ("part int, block string, home boolean, ids binary, sizes binary, keys binary, "
+             "places binary, repeated binary")
+_FOUND = "block string, ids binary, sizes binary, places binary"
 _STARTS = "doc_id long, starts array<int>"
 
 
 def _suffixes(length: int, parts: int):
     """Keys of all windows of a block, dealt to ``parts`` groups by their leading bits."""
+    schema = pa.schema([("part", pa.int32()), ("block", pa.string()), ("home", pa.bool_()),
+                        *((name, pa.binary()) for name in ("ids", "sizes", "keys", "places", "repeated"))])
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 32 << 20):
             ids = block.column("doc_id").fill_null(_LEAST).to_numpy(zero_copy_only=False)
@@ -42,46 +47,63 @@ def _suffixes(length: int, parts: int):
             rest = np.sort(by_key[~first]).astype(np.uint32)
             ordered, places = ordered[first], by_key[first].astype(np.uint32)
             edges = group_edges(ordered, parts)
-            home = int(ids[0]) % parts  # the group that passes on what is known here already
-            rows = [(part, packed(ids), packed(sizes), packed(ordered[a:b]), packed(places[a:b]),
-                     packed(rest if part == home else rest[:0]))
-                    for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a or part == home]
-            for row in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[0]], pa.int32()), *(pa.array([v], pa.binary()) for v in row[1:])],
-                    names=["part", "ids", "sizes", "keys", "places", "repeated"])
+            name = sha256(ids.tobytes() + sizes.tobytes()).hexdigest()
+            home = int(name[:8], 16) % parts  # the group that passes on what is known here already
+            for part, (a, b) in enumerate(zip(edges, edges[1:])):
+                if b > a or part == home:
+                    row = {"part": part, "block": name, "home": part == home, "ids": packed(ids),
+                           "sizes": packed(sizes), "keys": packed(ordered[a:b]), "places": packed(places[a:b]),
+                           "repeated": packed(rest if part == home else rest[:0])}
+                    yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     return split
 
 
+def _owners(places: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The doc_id and the first word of windows that are numbered through a block."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    owner = np.searchsorted(ends, places, side="right")
+    return ids[owner], (places - ends[owner] + sizes[owner]).astype(np.int32)
+
+
 def _repeats(group: pa.Table) -> pa.Table:
-    """Windows of one group whose words also begin earlier, as starts by document."""
-    keys, ids, starts, known = [], [], [], []
-    for row in group.to_pylist():
-        owners, sizes = unpacked(row["ids"], np.int64), unpacked(row["sizes"], np.int32)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        for name, seen in (("places", False), ("repeated", True)):
-            places = unpacked(row[name], np.uint32).astype(np.int64)
-            owner = np.searchsorted(ends, places, side="right")
-            ids.append(owners[owner])
-            starts.append((places - ends[owner] + sizes[owner]).astype(np.int32))
-            known.append(np.full(len(places), seen))
-            keys.append(np.zeros(len(places), dtype=np.uint64) if seen else unpacked(row["keys"], np.uint64))
-    keys, ids, starts, known = map(np.concatenate, (keys, ids, starts, known))
-    new = np.flatnonzero(~known)
-    new = new[np.argsort(keys[new], kind="stable")]
-    same = np.diff(keys[new]) == 0
-    shared = new[np.append(same, False) | np.insert(same, 0, False)]
-    shared = shared[np.lexsort((starts[shared], ids[shared], keys[shared]))]
-    begins = np.diff(keys[shared], prepend=~keys[shared][:1]) != 0
-    first = shared[np.flatnonzero(begins)[np.cumsum(begins) - 1]] if len(shared) else shared
-    later = (ids[shared] != ids[first]) | (starts[shared] != starts[first])
-    found = np.concatenate([shared[later], np.flatnonzero(known)])
-    found = found[np.argsort(ids[found], kind="stable")]
-    cuts = np.flatnonzero(np.diff(ids[found], prepend=~ids[found][:1]))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(found)).astype(np.int32)),
-                                     pa.array(starts[found], pa.int32()))
-    return pa.table({"doc_id": pa.array(ids[found][cuts], pa.int64()), "starts": lists})
+    """Windows of one group whose words also begin earlier, one row for each block."""
+    rows = group.to_pylist()
+    places = [unpacked(row["places"], np.uint32) for row in rows]
+    keys = np.concatenate([unpacked(row["keys"], np.uint64) for row in rows])
+    order = np.argsort(keys, kind="stable")
+    same = np.diff(keys[order]) == 0
+    shared = np.sort(order[np.append(same, False) | np.insert(same, 0, False)]) if len(keys) else order
+    cuts = np.cumsum([0, *map(len, places)])
+    within = np.searchsorted(shared, cuts)
+    owners = [_owners(places[k][shared[a:b] - cuts[k]], unpacked(rows[k]["ids"], np.int64),
+                      unpacked(rows[k]["sizes"], np.int32))
+              for k, (a, b) in enumerate(zip(within, within[1:]))]
+    ids, starts = (np.concatenate(side) for side in zip(*owners))
+    order = np.lexsort((starts, ids, keys[shared]))
+    ordered = keys[shared][order]
+    begins = np.diff(ordered, prepend=~ordered[:1]) != 0
+    first = order[np.flatnonzero(begins)[np.cumsum(begins) - 1]] if len(order) else order
+    later = np.zeros(len(shared), dtype=bool)
+    later[order] = (ids[order] != ids[first]) | (starts[order] != starts[first])
+    found = [np.append(places[k][shared[a:b][later[a:b]] - cuts[k]], unpacked(rows[k]["repeated"], np.uint32))
+             for k, (a, b) in enumerate(zip(within, within[1:]))]
+    return pa.table({"block": group["block"],
+                     "ids": pa.array([row["ids"] if row["home"] else None for row in rows], pa.binary()),
+                     "sizes": pa.array([row["sizes"] if row["home"] else None for row in rows], pa.binary()),
+                     "places": pa.array([packed(np.sort(f)) for f in found], pa.binary())})
+
+
+def _starts(block: pa.Table) -> pa.Table:
+    """Repeated windows of one block as first words by document."""
+    rows = block.to_pylist()
+    home = next(row for row in rows if row["ids"] is not None)
+    places = np.sort(np.concatenate([unpacked(row["places"], np.uint32) for row in rows])).astype(np.int64)
+    ids, starts = _owners(places, unpacked(home["ids"], np.int64), unpacked(home["sizes"], np.int32))
+    cuts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(ids)).astype(np.int32)),
+                                     pa.array(starts, pa.int32()))
+    return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "starts": lists})
 
 
 def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -95,7 +117,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parts = max(1, texts.rdd.getNumPartitions())
     starts = texts.mapInArrow(_suffixes(length, parts), _SUFFIXES).groupBy("part").applyInArrow(
-        _repeats, _STARTS).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        _repeats, _FOUND).groupBy("block").applyInArrow(_starts, _STARTS).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, found in batches:
