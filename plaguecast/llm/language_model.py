@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _END = np.uint64(1)  # stands for the end of a text in word lists, and for what
 _BITS = 10  # of the filter for each entered level
 _PROBES = 5
 _LEVELS = 24
+_PROBED_AT_ONCE = 1 << 17
 #: Weight of the word distribution behind a history seen n times: the larger of a constant and
 #: a power of n, as frequent words have ever more different followers.
 _LEAST_WEIGHT, _WEIGHT_POWER = 20.0, 0.9
@@ -37,8 +39,8 @@ _BLOCK = ("block string, doc_ids array<long>, learned array<boolean>, sizes arra
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of about 8 MB of text, from rows of doc_id, text and learned."""
-    for block in blocks(batches, 8 << 20):
+    """Blocks of about 4 MB of text, from rows of doc_id, text and learned."""
+    for block in blocks(batches, 4 << 20):
         hashes = [np.append(words(text.lower())[2], _END) for text in text_bytes(block.column("text"))]
         distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
         columns = [[uuid.uuid4().hex], [block.column("doc_id").to_pylist()],
@@ -139,26 +141,45 @@ def _filter(group: pa.Table) -> pa.Table:
     return pa.table({"part": group["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-def _levels(bigrams: np.ndarray, groups: int, filters: dict[int, bytes]) -> np.ndarray:
-    """Level of each bigram in the groups that ``filters`` holds; 0 where it is missing."""
-    held = np.full(groups, -1)
-    held[list(filters)] = np.arange(len(filters))
-    sizes = np.array([8 * len(f) for f in filters.values()], dtype=np.uint64)
-    offsets = np.cumsum(sizes) - sizes
-    every = np.frombuffer(b"".join(filters.values()), dtype=np.uint8)
-    limits = np.array([g * 2**64 // groups for g in range(groups)], dtype=np.uint64)
-    slot = held[np.searchsorted(limits, bigrams, side="right") - 1]
-    keys, levels = bigrams.astype(np.uint32), np.zeros(len(bigrams), dtype=np.uint8)
-    alive = np.flatnonzero(slot >= 0)
-    for level in range(1, _LEVELS + 1):
-        for probe in range(_PROBES):
-            place = _places(keys[alive], level, probe, sizes[slot[alive]]) + offsets[slot[alive]]
-            found = every[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1
-            alive = alive[found == 1]
-        levels[alive] = level
-        if not len(alive):
-            break
-    return levels
+@dataclass(frozen=True)
+class BigramFilter:
+    """The Bloom filters of some groups, one behind the other; size 0 for absent groups."""
+
+    bits: bytes
+    offsets: np.ndarray
+    sizes: np.ndarray
+
+    def levels(self, bigrams: np.ndarray) -> np.ndarray:
+        """Level of each bigram; 0 where it is missing."""
+        return np.concatenate([self._levels(bigrams[k:k + _PROBED_AT_ONCE])
+                               for k in range(0, len(bigrams), _PROBED_AT_ONCE)])
+
+    def _levels(self, bigrams: np.ndarray) -> np.ndarray:
+        data, groups = np.frombuffer(self.bits, dtype=np.uint8), len(self.sizes)
+        limits = np.array([g * 2**64 // groups for g in range(groups)], dtype=np.uint64)
+        group = np.searchsorted(limits, bigrams, side="right") - 1
+        sizes, offsets = self.sizes[group], self.offsets[group]
+        keys, levels = bigrams.astype(np.uint32), np.zeros(len(bigrams), dtype=np.uint8)
+        alive = np.flatnonzero(sizes)
+        for level in range(1, _LEVELS + 1):
+            for probe in range(_PROBES):
+                place = _places(keys[alive], level, probe, sizes[alive]) + offsets[alive]
+                shift = (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)
+                alive = alive[data[place >> np.uint64(3)] >> shift & 1 == 1]
+            levels[alive] = level
+            if not len(alive):
+                break
+        return levels
+
+
+def _joined(filters: DataFrame, parts: list[int], groups: int) -> BigramFilter:
+    """Bring some groups' filters together; their size is bounded by the caller."""
+    rows = filters.where(F.col("part").isin(parts)).orderBy("part").collect()
+    sizes, offsets = np.zeros(groups, dtype=np.uint64), np.zeros(groups, dtype=np.uint64)
+    lengths = np.array([8 * len(row.bits) for row in rows], dtype=np.uint64)
+    held = [row.part for row in rows]
+    sizes[held], offsets[held] = lengths, np.cumsum(lengths) - lengths
+    return BigramFilter(b"".join(row.bits for row in rows), offsets, sizes)
 
 
 def language_scores(docs: DataFrame, part_bytes: int = 256 << 20) -> DataFrame:
@@ -186,10 +207,9 @@ def language_scores(docs: DataFrame, part_bytes: int = 256 << 20) -> DataFrame:
 
     answers = replies.select("block", "part", F.col("counts").alias("data"), F.lit(False).alias("bigrams"))
     for parts in _bounded(filters, part_bytes):
-        held = {row.part: bytes(row.bits) for row in filters.where(F.col("part").isin(parts)).collect()}
-        shared = spark.sparkContext.broadcast(held)
+        shared = spark.sparkContext.broadcast(_joined(filters, parts, groups))
         answers = answers.unionByName(packs.select("block", "learned", "sizes", "words", "tokens").mapInArrow(
-            _probe(groups, shared), "block string, part int, data binary, bigrams boolean"))
+            _probe(shared), "block string, part int, data binary, bigrams boolean"))
     return packs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(total.tokens, total.words),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
@@ -207,12 +227,12 @@ def _bounded(filters: DataFrame, part_bytes: int) -> list[list[int]]:
     return parts
 
 
-def _probe(groups: int, shared):
+def _probe(shared):
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 hashes, tokens, _, _ = _opened(batch, row)
-                levels = _levels(_bigrams(hashes, tokens), groups, shared.value)
+                levels = shared.value.levels(_bigrams(hashes, tokens))
                 yield pa.RecordBatch.from_arrays(
                     [batch["block"].slice(row, 1), pa.array([0], pa.int32()),
                      pa.array([levels.tobytes()], pa.binary()), pa.array([True])],
