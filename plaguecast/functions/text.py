@@ -11,36 +11,24 @@ values go through a vectorized pandas UDF.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-_NOT_CODE = re.compile(r"[^A-Z0-9]")
 ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
-def normalize_text(value: str | None) -> str | None:
-    """Normalize one value; the pandas path applies this to each non-ASCII value."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value.strip().upper())
-    kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    code = _NOT_CODE.sub("", kept)
-    return code or None
-
-
-def _normalize_series(values: pd.Series) -> pd.Series:
-    return values.map(normalize_text)
+def normalized_codes(values: pd.Series) -> pd.Series:
+    """Comparable code of each text; combining marks fall to the last step like other signs."""
+    upper = values.str.strip().str.upper()
+    return upper.str.normalize("NFKD").str.replace("[^A-Z0-9]+", "", regex=True)
 
 
 def _normalize_batch(c: Column) -> Column:
     # Built on call: executors import this module without a Spark session.
-    return pandas_udf(_normalize_series, StringType())(c)
+    return pandas_udf(normalized_codes, StringType())(c)
 
 
 def _empty_to_null(code: Column) -> Column:

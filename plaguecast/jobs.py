@@ -106,16 +106,26 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     return build_training_dataset(inputs_from_tables(spark, root))
 
 
+def _dataset_manifest(spark: SparkSession, root: str) -> dict:
+    """Manifest of the written training dataset; built first if these sources have none yet."""
+    import hashlib
+    import json
+    from plaguecast.plans.dataset import build_and_write_dataset, build_identity
+    from plaguecast.session import shared_dir
+    identity = json.dumps([root, build_identity(spark, root)], sort_keys=True)
+    folder = hashlib.sha256(identity.encode()).hexdigest()[:16]
+    return build_and_write_dataset(spark, root, f"{shared_dir(spark)}/datasets/{folder}")
+
+
 def _stored_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The training dataset written once to the shared folder, for jobs that read it in
-    several Spark jobs (statistics first, then the rows)."""
-    from plaguecast.session import materialize
-    return materialize(training_dataset(spark, root))
+    """The written training dataset, which every report and training job reads."""
+    from plaguecast.sources.datasets import read_dataset
+    return read_dataset(spark, _dataset_manifest(spark, root)["path"])
 
 
 def training_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Identity, label and status columns of the training dataset."""
-    return training_dataset(spark, root).select(
+    """Write the training dataset with its manifest; return identity, label and status columns."""
+    return _stored_dataset(spark, root).select(
         "record_id", "lot_key", "productivity_lot_key", "target_rainy_year", "target",
         "target_status")
 
@@ -306,9 +316,8 @@ def postprocess_holdout_scores(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ the training dataset
 
 def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    """Order-independent content digest of the training dataset."""
-    from plaguecast.operators.fingerprint import content_digest
-    d = content_digest(training_dataset(spark, root))
+    """Order-independent content digest of the written training dataset, as in its manifest."""
+    d = _dataset_manifest(spark, root)["fingerprint"]
     return spark.createDataFrame([(d["rows"], d["columns"], d["content_digest"])],
                                  "rows bigint, columns int, content_digest string")
 
@@ -316,16 +325,12 @@ def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Manifest summary of the training dataset."""
     from plaguecast.sources.datasets import dataset_summary as summary
-    return summary(training_dataset(spark, root))
+    return summary(_stored_dataset(spark, root))
 
 
 def read_training_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Write the training dataset as a new version under the shared folder, read it back."""
-    from plaguecast.plans.dataset import build_and_write_dataset
-    from plaguecast.session import new_work_path
-    from plaguecast.sources.datasets import read_dataset
-    manifest = build_and_write_dataset(spark, root, new_work_path(spark, "datasets"))
-    return read_dataset(spark, manifest["path"]).select(
+    """The written training dataset, read back from its folder of Parquet parts."""
+    return _stored_dataset(spark, root).select(
         "record_id", "lot_key", "target_rainy_year", "target")
 
 
@@ -333,7 +338,7 @@ def feature_roles(spark: SparkSession, root: str) -> DataFrame:
     """Training role of every dataset column under the standard run settings."""
     from plaguecast.plans.training_data import roles_table
     from plaguecast.recipe import RunSettings
-    return roles_table(training_dataset(spark, root), RunSettings())
+    return roles_table(_stored_dataset(spark, root), RunSettings())
 
 
 def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +350,7 @@ def validate_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def _categoricals(spark: SparkSession, root: str) -> tuple[DataFrame, tuple[str, ...]]:
     from plaguecast.recipe import CATEGORICAL_FEATURES
-    return training_dataset(spark, root), CATEGORICAL_FEATURES
+    return _stored_dataset(spark, root), CATEGORICAL_FEATURES
 
 
 def category_normalization(spark: SparkSession, root: str) -> DataFrame:

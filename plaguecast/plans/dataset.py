@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from plaguecast import recipe
 from plaguecast.plans import features
 from plaguecast.plans.spine import label_spine, yearly_outcomes
-from plaguecast.session import materialize
+from plaguecast.session import file_states, materialize, path_exists
+from plaguecast.sources.datasets import finished_version, write_dataset
 from plaguecast.sources.shapes import load_shape_snapshots
+from plaguecast.sources.tables import table_path
 
 SPINE_KEY = list(features.SPINE_KEY)
 
@@ -98,6 +101,19 @@ def recipe_text_hashes(sources: dict[str, str]) -> dict[str, str]:
             for name, text in sources.items()}
 
 
+def build_identity(spark: SparkSession, root: str, limit: int = 0) -> dict:
+    """What decides a built dataset: the source files, the row limit and the library's code."""
+    package = Path(__file__).parent.parent
+    code = hashlib.sha256()
+    for part in ("functions", "operators", "plans", "sources"):
+        for file in sorted((package / part).glob("*.py")):
+            code.update(file.read_bytes())
+    tables = ("pest_samples", "lot_climate_pentads", "lot_production", "lot_shapes",
+              "enso_outlook", "enso_monthly")
+    return {"sources": {name: file_states(spark, table_path(root, name)) for name in tables},
+            "row_limit": limit, "code": code.hexdigest()}
+
+
 def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
                             recipe_name: str = "model1_january", version: str = "v001",
                             limit: int = 0) -> dict:
@@ -109,11 +125,11 @@ def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
     """
     import inspect
 
-    from plaguecast.session import path_exists
-    from plaguecast.sources.datasets import write_dataset
-    from plaguecast.sources.tables import table_path
     if not path_exists(spark, table_path(root, "lot_shapes")):
         raise FileNotFoundError("the lot shape snapshot source is missing; nothing was built")
+    identity = build_identity(spark, root, limit)
+    if finished := finished_version(spark, output_dir, recipe_name, version, identity):
+        return finished
     inputs = inputs_from_tables(spark, root)
     spine = materialize(label_spine(inputs.samples))
     families = feature_families(spine, inputs)
@@ -131,7 +147,7 @@ def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
         "recipe_hashes": recipe_text_hashes({n: inspect.getsource(f) for n, f in steps.items()}),
         "row_limit": limit,
     }
-    return write_dataset(spark, ds, output_dir, recipe_name, version, extra)
+    return write_dataset(spark, ds, output_dir, recipe_name, version, extra, identity)
 
 
 def prediction_frame(inputs: RecipeInputs, target_year: int) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from plaguecast import recipe
 from plaguecast.functions.dates import crop_age_days, parse_iso_date
 from plaguecast.operators.asof import asof_latest
-from plaguecast.operators.dimension import join_dimension
 from plaguecast.operators.prior_periods import UNBOUNDED, prior_period_aggregates
 
 SPINE_KEY = ("lot_key", "target_rainy_year")
@@ -68,8 +67,8 @@ def enso_features(spine: DataFrame, outlook: DataFrame, monthly: DataFrame) -> D
     pivot = _forecast_by_year(outlook)
     jan = january_indices(monthly)
     probes = _probes(spine)
-    out = join_dimension(probes, pivot, probes.target_rainy_year == pivot.forecast_year)
-    out = join_dimension(out, jan, out.target_rainy_year == jan.year)
+    out = probes.join(pivot, probes.target_rainy_year == pivot.forecast_year, "left")
+    out = out.join(jan, out.target_rainy_year == jan.year, "left")
     jan_rows = F.greatest(F.coalesce(F.col("_jan_rows"), F.lit(0)), F.lit(1))
     flag = F.coalesce(F.col("_core_rows") * jan_rows == 5, F.lit(False))
     return out.select(*SPINE_KEY, *FORECAST_COLUMNS, *INDEX_COLUMNS,

@@ -71,7 +71,7 @@ def classification_metrics(scores: DataFrame, group_cols: Sequence[str] = (),
         rows.cast("bigint").alias("rows"), P.cast("bigint").alias("positives"),
         safe_ratio(P, rows).alias("positive_rate"),
         F.when(P > 0, F.col("_ap_sum") / P).alias("average_precision"),
-        F.when(both, F.col("_auc_sum") / (P * N)).alias("roc_auc"),
+        F.when(both, F.col("_auc_sum") / (P.cast("double") * N)).alias("roc_auc"),
         safe_ratio(F.col("_sq_sum"), rows).alias("brier_score"),
         F.lit(float(threshold)).alias("threshold"),
         *confusion_rates(F.col("_tp"), F.col("_fp"), P - F.col("_tp"), N - F.col("_fp")))

@@ -50,7 +50,7 @@ class FeatureRoles:
             return "metadata"
         if column in self.categorical:
             return "categorical"
-        return "numeric"
+        return "numeric" if column in self.numeric else "excluded"
 
 
 def resolve_roles(schema: T.StructType, settings: RunSettings) -> FeatureRoles:

@@ -95,6 +95,14 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, bool]]:
             for s in fs.listStatus(hpath)]
 
 
+def file_states(spark: SparkSession, path: str) -> list[list]:
+    """[name, bytes, time of last change] of a file, or of the files of a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted([s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())]
+                  for s in fs.listStatus(hpath))
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic rename on file systems that offer it; used to publish a finished write."""
     jvm = spark.sparkContext._jvm

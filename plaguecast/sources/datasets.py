@@ -24,6 +24,10 @@ from plaguecast.session import (is_directory, list_files, path_exists, read_text
 MANIFEST_NAME = "_manifest.json"
 
 
+class DatasetVersionError(ValueError):
+    """A finished version exists that was built from other inputs or with another limit."""
+
+
 class DatasetPathError(ValueError):
     """The given path does not hold a readable dataset."""
 
@@ -40,11 +44,12 @@ def read_dataset(spark: SparkSession, path: str,
         raise DatasetPathError(f"dataset path does not exist: {path}")
     lower = clean.lower()
     if lower.endswith(".csv"):
-        inferred = spark.read.csv(clean, header=True, inferSchema=True).schema
+        reader = spark.read.options(header=True, escape='"', multiLine=True)
+        inferred = reader.options(inferSchema=True).csv(clean).schema
         schema = T.StructType([T.StructField(f.name, T.StringType(), True)
                                if f.name in categorical_columns else f
                                for f in inferred.fields])
-        return spark.read.csv(clean, header=True, schema=schema)
+        return reader.options(inferSchema=False).schema(schema).csv(clean)
     if is_directory(spark, clean):
         if not any(n.endswith(".parquet") for n, _, _ in _walk(spark, clean)):
             raise DatasetPathError(f"folder has no Parquet parts: {path}")
@@ -120,21 +125,37 @@ def dataset_summary(ds: DataFrame, top_missing: int = 20) -> DataFrame:
         status_map.alias("target_status_counts"), top.alias("missingness_top20"))
 
 
+def finished_version(spark: SparkSession, output_dir: str, recipe_name: str, version: str,
+                     identity: dict) -> dict | None:
+    """Manifest of a complete version, if there is one; an error if its identity differs."""
+    target = dataset_path(output_dir, recipe_name, version)
+    if not path_exists(spark, f"{target}/{MANIFEST_NAME}"):
+        return None
+    manifest = read_manifest(spark, target)
+    if manifest.get("identity") != identity:
+        raise DatasetVersionError(f"{target} was built from other inputs or with another row limit")
+    return manifest
+
+
 def write_dataset(spark: SparkSession, ds: DataFrame, output_dir: str, recipe_name: str,
-                  version: str, manifest_extra: dict | None = None) -> dict:
+                  version: str, manifest_extra: dict | None = None,
+                  identity: dict | None = None) -> dict:
     """Write one dataset version with its manifest, unless that version is already complete.
 
-    Returns the manifest, which records the content digest, byte size and part count.
+    ``identity`` tells what the version was built from; without it the row count stands in.
+    A finished version with another identity is an error, never a substitute.  Returns the
+    manifest, which records the identity, content digest, byte size and part count.
     """
     target = dataset_path(output_dir, recipe_name, version)
-    if path_exists(spark, f"{target}/{MANIFEST_NAME}"):
-        return read_manifest(spark, target)
+    identity = identity or {"rows": ds.count()}
+    if finished := finished_version(spark, output_dir, recipe_name, version, identity):
+        return finished
     staging = f"{target}.staging-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     ds.write.mode("errorifexists").parquet(staging)
     written = spark.read.parquet(staging)
     summary = dataset_summary(written).first().asDict(recursive=True)
     manifest = {
-        "recipe": recipe_name, "version": version, "path": target,
+        "recipe": recipe_name, "version": version, "path": target, "identity": identity,
         "created_at_utc": dt.datetime.now(dt.timezone.utc).isoformat(),
         "label_rule": recipe.LABEL_RULE_TEXT,
         "summary": summary,

@@ -23,6 +23,7 @@ MISSING_TOKENS = (
 )
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_OFFSET_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
                             r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
@@ -50,8 +51,7 @@ def sample_table_violations(samples: DataFrame) -> DataFrame:
 
 
 def _missing(text: Column) -> Column:
-    t = F.trim(text)
-    return text.isNull() | (t == "") | t.isin(*MISSING_TOKENS)
+    return text.isNull() | (text == "") | text.isin(*MISSING_TOKENS)
 
 
 def _parsed(name: str, dtype: T.DataType, text: Column) -> tuple[Column, Column]:
@@ -64,7 +64,7 @@ def _parsed(name: str, dtype: T.DataType, text: Column) -> tuple[Column, Column]
         return v, t.rlike(INTEGER_PATTERN) & v.isNotNull()
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         v = t.try_cast(dtype)
-        return v, v.isNotNull()
+        return v, t.rlike(DECIMAL_PATTERN) & v.isNotNull()
     if isinstance(dtype, T.DateType):
         v = F.try_to_date(t, "yyyy-MM-dd")
         return v, t.rlike(DATE_PATTERN) & v.isNotNull()
@@ -79,10 +79,13 @@ def _parsed(name: str, dtype: T.DataType, text: Column) -> tuple[Column, Column]
 
 def typed_columns(batch: DataFrame, schema: T.StructType) -> tuple[list[Column], list[Column]]:
     """Typed value expressions and per-column problem expressions for a text delivery."""
+    absent = [f.name for f in schema.fields if f.name not in batch.columns]
+    if absent:
+        raise ValueError(f"the delivery lacks the columns {', '.join(absent)}")
     flags = set(flag_columns(schema))
     values, problems = [], []
     for f in schema.fields:
-        text = F.col(f.name) if f.name in batch.columns else F.lit(None).cast("string")
+        text = F.col(f.name)
         missing = _missing(text)
         value, ok = _parsed(f.name, f.dataType, text)
         if f.name in flags:

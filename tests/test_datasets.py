@@ -1,12 +1,13 @@
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from plaguecast.plans.features import climate_history_features, production_features
 from plaguecast.plans.spine import label_spine
-from plaguecast.sources.datasets import (DatasetPathError, read_dataset, read_manifest,
-                                         write_dataset)
+from plaguecast.sources.datasets import (DatasetPathError, DatasetVersionError, read_dataset,
+                                         read_manifest, write_dataset)
 from plaguecast.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -23,13 +24,26 @@ def small_dataset(spark):
 
 def test_write_once_and_read_back(spark, small_dataset, tmp_path):
     first = write_dataset(spark, small_dataset, str(tmp_path), "recipe", "v1")
-    again = write_dataset(spark, small_dataset.limit(1), str(tmp_path), "recipe", "v1")
-    assert again == first and first["fingerprint"]["rows"] == 2
+    assert write_dataset(spark, small_dataset, str(tmp_path), "recipe", "v1") == first
+    assert first["fingerprint"]["rows"] == 2
     back = read_dataset(spark, first["path"])
     assert_same_rows(back.toPandas(), small_dataset.toPandas())
     assert read_manifest(spark, first["path"])["summary"]["rows"] == 2
 
 
+def test_limited_version_never_stands_in_for_the_full_one(spark, small_dataset, tmp_path):
+    write_dataset(spark, small_dataset.limit(1), str(tmp_path), "recipe", "v1")
+    with pytest.raises(DatasetVersionError):
+        write_dataset(spark, small_dataset, str(tmp_path), "recipe", "v1")
+
+
+def test_read_csv_with_quotes_and_line_ends(spark, tmp_path):
+    # Made-up text with everything that CSV must quote.
+    rows = pd.DataFrame({"record_id": ["a", "b"], "note": ['say "x", ok', "two\nlines"], "rain": [1.5, 2.0]})
+    rows.to_csv(tmp_path / "quoted.csv", index=False)
+    assert read_dataset(spark, str(tmp_path / "quoted.csv")).toPandas().equals(rows)
+
+
 def test_read_csv_keeps_codes_as_text(spark, small_dataset, tmp_path):
     path = str(tmp_path / "ds.csv")
     small_dataset.toPandas().to_csv(path, index=False)

@@ -57,3 +57,15 @@ def test_shape_snapshot_replaced_whole_or_not_at_all(spark, small_root, odd_root
     with pytest.raises(ConstraintViolation):
         replace_snapshot_table(spark, read_table(spark, odd_root, "lot_shapes"), target)
     assert _files(target) == before
+
+
+def test_delivery_values_must_be_written_as_their_type(spark, small_root):
+    # Made-up values in one delivered row: blanks around a token make it a value.
+    loaded = read_table(spark, small_root, "pest_samples")
+    row = read_table(spark, small_root, "pest_sample_batch").limit(1)
+    changed = row.withColumns({"area_ha": F.lit("1.5d"), "ninfas_tallo": F.lit(" NA "),
+                               "longitude": F.lit(" -90.5 "), "latitude": F.lit("NA")})
+    bad = {r["column"] for r in batch_violations(changed, loaded).where("problem = 'bad_value'").collect()}
+    assert {"area_ha", "ninfas_tallo"} <= bad and not {"longitude", "latitude"} & bad
+    with pytest.raises(ValueError, match="area_ha"):
+        batch_violations(row.drop("area_ha"), loaded)

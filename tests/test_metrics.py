@@ -7,6 +7,7 @@ from plaguecast.plans.postprocess import (PostprocessingError, chosen_thresholds
                                           fit_sigmoid, isotonic_mapping, threshold_sweep,
                                           time_split)
 
+SCORES = "record_id string, target_rainy_year int, fold int, y int, p double"
 EXAMPLE = [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)]
 
 
@@ -72,16 +73,21 @@ def test_isotonic_calibration(spark, example):
     assert got == pytest.approx({0.0: 0.0, 0.225: 0.25, 0.6: 0.75, 1.0: 1.0})
 
 
-def test_calibration_split(spark):
-    df = spark.createDataFrame([("a", 2020, 1, 0, 0.2), ("b", 2021, 2, 1, 0.7),
-                                ("c", 2022, 3, 0, 0.4)],
-                               "record_id string, target_rainy_year int, fold int, y int, p double")
-    split = time_split(df, "sigmoid")
-    assert split.calibration_periods == (2020, 2021) and split.threshold_period == 2022
-    one = df.where("target_rainy_year = 2022")
-    with pytest.raises(PostprocessingError, match="at least two OOF"):
-        time_split(one, "isotonic")
-    assert time_split(one, "none").calibration_periods == ()
+@pytest.mark.parametrize("method", ["sigmoid", "isotonic"])
+def test_threshold_period_never_fits_the_calibrator(spark, method):
+    # Made-up scores of four seasons, delivered out of order.
+    years = [2024, 2020, 2023, 2022, 2020, 2024]
+    rows = [(f"lot{k}", year, year - 2019, k % 2, 0.1 * k) for k, year in enumerate(years)]
+    scores = spark.createDataFrame(rows, SCORES)
+    split = time_split(scores, method)
+    assert split.threshold_period == 2024 and set(split.calibration_periods) == {2020, 2022, 2023}
+    with pytest.raises(PostprocessingError):
+        time_split(scores.where("target_rainy_year = 2023"), method)
+
+
+def test_uncalibrated_scores_need_one_period_only(spark):
+    split = time_split(spark.createDataFrame([("lot", 2023, 1, 1, 0.9)], SCORES), "none")
+    assert (split.calibration_periods, split.threshold_period) == ((), 2023)
 
 
 def test_fold_summary_population_std(spark):

@@ -1,24 +1,15 @@
 import math
 
+import pandas as pd
 import pytest
 
-from plaguecast.functions.text import normalize_text
+from plaguecast.functions.text import normalized_codes
 from plaguecast.plans.categorical import categorical_summary, normalization_collisions, top_values
 from plaguecast.plans.training_data import (DatasetError, resolve_roles, validate_dataset,
                                             validation_report, walk_forward_splits)
 from plaguecast.recipe import RunSettings
 
 
-def test_walk_forward_expanding_windows():
-    folds = walk_forward_splits(("2019", "2020", "2021", "2022"), 1)
-    assert len(folds) == 3
-    assert (folds[0].train_periods, folds[0].validation_period) == (("2019",), "2020")
-    assert (folds[-1].train_periods, folds[-1].validation_period) == (
-        ("2019", "2020", "2021"), "2022")
-    with pytest.raises(DatasetError):
-        walk_forward_splits(("2019",), 1)
-
-
 def _settings(**kw):
     base = dict(train_periods=("2019", "2020"), evaluation_periods=("2021",),
                 categorical_columns=("category",), metadata_columns=())
@@ -26,23 +17,44 @@ def _settings(**kw):
     return RunSettings(**base)
 
 
-def test_duplicate_id_fails_validation(spark):
-    df = spark.createDataFrame(
-        [("a", "2019", 0, "x"), ("a", "2020", 1, "y"), ("b", "2021", 0, "x")],
-        "record_id string, target_rainy_year string, target int, category string")
-    with pytest.raises(DatasetError, match="uniquely identify"):
-        validate_dataset(df, _settings())
-    report = {r["check_name"]: r["passed"] for r in validation_report(df, _settings()).collect()}
-    assert report["id_unique"] is False and report["target_binary"] is None
+# Lots, years and labels below are made up for the tests.
+LOTS = "record_id string, target_rainy_year string, target int, category string"
+
+
+@pytest.mark.parametrize("least", [1, 2, 4])
+def test_each_fold_learns_from_all_periods_before_the_one_it_validates(least):
+    periods = ("2015", "2016", "2018", "2022", "2023")
+    folds = walk_forward_splits(periods, least)
+    assert [f.validation_period for f in folds] == list(periods[least:])
+    for fold in folds:
+        assert fold.train_periods == periods[:periods.index(fold.validation_period)]
+
+
+def test_no_fold_without_a_period_to_validate():
+    with pytest.raises(DatasetError):
+        walk_forward_splits(("2015", "2016"), 2)
+
+
+@pytest.mark.parametrize("rows, failed", [
+    ([("7-1__2019", "2019", 0, "CP72"), ("7-2__2020", "2020", 1, None), ("7-1__2021", "2021", 0, "CP72")], None),
+    ([("7-1__2019", "2019", 0, "CP72"), ("7-2__2020", "2020", 1, None), ("7-2__2020", "2021", 1, None)], "id_unique"),
+    ([("7-1__2019", "2019", 3, "CP72"), ("7-2__2020", "2020", 1, None), ("7-1__2021", "2021", 0, None)], "target_binary"),
+])
+def test_validation_names_the_first_failed_check(spark, rows, failed):
+    frame = spark.createDataFrame(rows, LOTS)
+    checks = validation_report(frame, _settings()).collect()
+    assert next((c["check_name"] for c in checks if c["passed"] is False), None) == failed
+    if failed:
+        with pytest.raises(DatasetError):
+            validate_dataset(frame, _settings())
+    else:
+        validate_dataset(frame, _settings())
 
 
-def test_valid_dataset_passes(spark):
-    df = spark.createDataFrame(
-        [("a", "2019", 0, "x"), ("b", "2020", 1, "y"), ("c", "2021", 0, "x")],
-        "record_id string, target_rainy_year string, target int, category string")
-    validate_dataset(df, _settings())
-    roles = resolve_roles(df.schema, _settings())
-    assert roles.categorical == ("category",) and roles.numeric == ()
+def test_excluded_columns_have_no_feature_role(spark):
+    schema = spark.createDataFrame([], LOTS + ", rain double, note string").schema
+    roles = resolve_roles(schema, _settings(excluded_columns=("note",)))
+    assert roles.numeric == ("rain",) and roles.role_of("note") == "excluded"
 
 
 def test_undeclared_text_feature_is_rejected(spark):
@@ -53,12 +65,13 @@ def test_undeclared_text_feature_is_rejected(spark):
         resolve_roles(df.schema, _settings())
 
 
-def test_normalization_rules():
-    assert normalize_text("Añil-1") == "ANIL1"
-    assert normalize_text("ANIL 1") == "ANIL1"
-    assert normalize_text("---") is None
-    assert normalize_text("  ªb ") == "B"
-    assert normalize_text(normalize_text("Café-2")) == "CAFE2"
+def test_spellings_of_one_variety_share_a_code():
+    spellings = pd.Series(["cp 72-2086", " CP72\u20132086\n", "Cp.72.2086", "ﬁnca Ñandú", "FINCA-NANDU", "ª¡", None])
+    codes = normalized_codes(spellings)
+    assert codes[:3].tolist() == ["CP722086"] * 3 and codes[3] == codes[4] == "FINCANANDU"
+    assert codes[5] == ""  # an ordinal sign has no upper case, and decomposes to lower case
+    assert codes[6] is None or pd.isna(codes[6])
+    assert normalized_codes(codes).equals(codes)
 
 
 def test_collisions_and_top_values(spark):
