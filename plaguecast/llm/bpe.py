@@ -84,7 +84,6 @@ class Codec:
         longest = sorted(map(re.escape, self.special), key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(longest)})") if longest else None
         self._chunks = _Memory(self._chunk)
-        self._short = _Memory(lambda piece: self.merged(piece.encode()))
 
     def merged(self, piece: bytes) -> list[int]:
         """Tokens of a whole piece: merge the pair of lowest rank, leftmost first."""
@@ -116,10 +115,11 @@ class Codec:
                 yield token
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for piece in [chunk] if chunk[1:].isalpha() and chunk[0] == " " else _PIECES.findall(chunk):
-            ids.extend(self._short[piece] if len(piece) <= 64 else self.stream(piece.encode()))
-        return ids.tobytes()
+        pieces = [chunk] if chunk[1:].isalpha() and chunk[0] == " " else _PIECES.findall(chunk)
+        if len(pieces) > 1:
+            return b"".join([self._chunks[piece] for piece in pieces])
+        piece = chunk.encode()
+        return array("i", self.merged(piece) if len(piece) <= self.lookahead else self.stream(piece)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens become those tokens."""
