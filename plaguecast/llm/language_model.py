@@ -29,7 +29,7 @@ _END = np.uint64(1)  # stands for the end of a text in word lists, and for what
 _BITS = 10  # of the filter for each entered level
 _PROBES = 5
 _LEVELS = 24
-_PROBED_AT_ONCE = 1 << 17
+_PROBED_AT_ONCE = 1 << 16
 #: Weight of the word distribution behind a history seen n times: the larger of a constant and
 #: a power of n, as frequent words have ever more different followers.
 _LEAST_WEIGHT, _WEIGHT_POWER = 20.0, 0.9
@@ -194,7 +194,7 @@ def language_scores(docs: DataFrame, part_bytes: int = 256 << 20) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce("learned", F.lit(False)).alias("learned"))
-    groups = max(1, rows.rdd.getNumPartitions())
+    groups = 4 * max(1, rows.rdd.getNumPartitions())
     packs = stored(rows.mapInArrow(_pack, _BLOCK), "word-blocks")
     replies = stored(packs.select("block", "learned", "sizes", "words", "tokens").mapInArrow(
         _ask(groups), _DEALT).groupBy("part").applyInArrow(
