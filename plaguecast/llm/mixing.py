@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType
 
 from plaguecast.llm.arrays import text_bytes
 from plaguecast.llm.latent import LatentSpace, fit_space, triplets
+from plaguecast.llm.samples import drawn
 from plaguecast.llm.storage import stored
 
 _OTHER = "(other)"  # values without a target of their own, and nulls
@@ -47,9 +48,9 @@ class Topics:
 
 
 def fit_topics(docs: DataFrame, topics: int = 4, sample: int = 2000) -> Topics | None:
-    """Centres of ``topics`` groups of a bounded sample of texts, chosen by a hash of doc_id.
+    """Centres of ``topics`` groups of a bounded sample of texts, drawn by a hash of doc_id.
 
-    None for a table without texts; fewer texts than topics give as many topics as texts.
+    None if no drawn document has a text; fewer texts than topics give as many topics as texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,9 +58,8 @@ def fit_topics(docs: DataFrame, topics: int = 4, sample: int = 2000) -> Topics |
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())],
                                              names=["lang", "terms"])
 
-    chosen = docs.where(F.col("text").isNotNull()).select(
-        "text", F.col("lang").cast("string").alias("lang"), F.xxhash64("doc_id", F.lit("topic")).alias("draw")
-        ).orderBy("draw").limit(sample)
+    texts = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+    chosen = drawn(texts, docs.select("doc_id"), sample, "topic").where("text IS NOT NULL").orderBy("draw")
     rows = chosen.select("text", "lang").mapInArrow(count, "lang string, terms binary").collect()
     if not rows:
         return None
