@@ -19,7 +19,7 @@ _ROW = "row of stage"
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    voters = quality.fit_voters(queries.labelled_documents(docs, labels, "quality"))
+    voters = quality.fit_voters(docs, queries.known_labels(labels, "quality"))
     return docs.where(quality.quality_scores(docs, voters) >= F.lit(queries.GOOD_ENOUGH))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType
 
 from plaguecast.llm.arrays import text_bytes
 from plaguecast.llm.latent import TERMS, LatentSpace, fit_space, terms
+from plaguecast.llm.samples import drawn
 
 SAMPLE = 4000
 _NEIGHBOURS = 15
@@ -60,15 +61,13 @@ def term_rows(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([row.label for row in rows], dtype=np.float32), counts.astype(np.float32)
 
 
-def fit_voters(labelled: DataFrame, sample: int = SAMPLE) -> Voters | None:
-    """Fit on at most ``sample`` rows of (doc_id, text, label), chosen by a hash of doc_id.
+def fit_voters(docs: DataFrame, known: DataFrame, sample: int = SAMPLE) -> Voters | None:
+    """Fit on the texts of at most ``sample`` rows of ``known`` (doc_id, label), drawn by a hash.
 
     Rows without a label or a text are left out; None if no row remains.
     """
-    known = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("text", F.col("label").cast("int").alias("label"),
-                          F.xxhash64("doc_id", F.lit("voter")).alias("draw")).orderBy("draw").limit(sample)
-    labels, rows = term_rows(chosen)
+    ids = known.where("label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
+    labels, rows = term_rows(drawn(docs.select("doc_id", "text"), ids, sample, "voter").where("text IS NOT NULL"))
     if not len(labels):
         return None
     space = fit_space(rows)

@@ -26,10 +26,9 @@ def held_out(folds: int, remainder: int) -> Column:
     return F.coalesce(checksum % F.lit(folds) == F.lit(remainder), F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Labelled documents that may be learned from: doc_id, text and label."""
-    known = labels.select("doc_id", F.col(label).alias("label")).where(~held_out(5, 0))
-    return docs.select("doc_id", "text").join(known.where("label IS NOT NULL"), "doc_id")
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """Labels that may be learned from: doc_id and label."""
+    return labels.select("doc_id", F.col(label).alias("label")).where(~held_out(5, 0))
 
 
 def tokenizer_path() -> str:
@@ -81,7 +80,7 @@ def document_digests(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside the held-out fold."""
     docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
-    voters = quality.fit_voters(labelled_documents(docs, labels, "quality"))
+    voters = quality.fit_voters(docs, known_labels(labels, "quality"))
     return docs.select("doc_id", held_out(5, 0).alias("held_out"),
                        quality.quality_scores(docs, voters).alias("score")).withColumn(
         "predicted", (F.col("score") >= F.lit(GOOD_ENOUGH)).cast("int"))
@@ -90,7 +89,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out fold."""
     docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
-    model = toxicity.fit_toxicity(labelled_documents(docs, labels, "toxic"))
+    model = toxicity.fit_toxicity(docs, known_labels(labels, "toxic"))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score",
         (F.col("score") >= F.lit(TOXIC)).cast("int").alias("predicted"))

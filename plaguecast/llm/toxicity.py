@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaguecast.llm.arrays import beginnings, text_bytes, words
+from plaguecast.llm.samples import drawn
 from plaguecast.llm.storage import stored
 
 SAMPLE = 12_000
@@ -146,17 +147,15 @@ class ToxicityModel:
             "features", "rawPrediction", "probability", "prediction")
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
-    """Fit on at most ``sample`` rows of (doc_id, text, label), chosen by a hash of doc_id.
+def fit_toxicity(docs: DataFrame, known: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
+    """Fit on the texts of at most ``sample`` rows of ``known`` (doc_id, label), drawn by a hash.
 
     Rows without a label or a text are left out.  None if either class is missing among the
     rows for the trees or for the calibration.
     """
-    known = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    draw = F.xxhash64("doc_id", F.lit("toxicity"))
-    chosen = stored(known.select("text", F.col("label").cast("int").alias("label"), draw.alias("draw"))
-                    .orderBy("draw").limit(sample).withColumn("part", F.pmod("draw", F.lit(10))),
-                    "toxicity-sample")
+    ids = known.where("label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
+    texts = drawn(docs.select("doc_id", "text"), ids, sample, "toxicity").where("text IS NOT NULL")
+    chosen = stored(texts.withColumn("part", F.pmod("draw", F.lit(10))), "toxicity-sample")
     lexicon = learn_lexicon(chosen.where("part < 5"))
     rows = stored(chosen.where("part >= 5").select(
         "part", "label", features(chosen, lexicon).alias("features")), "toxicity-features")

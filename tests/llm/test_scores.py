@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plaguecast.llm import digests, language_model, mixing, quality, queries, sharding, toxicity
+from plaguecast.llm import digests, language_model, mixing, quality, queries, samples, sharding, toxicity
 
 
 def _area(scores, labels):
@@ -24,12 +24,20 @@ def test_classifiers_on_held_out_labels(spark, data_dir, query, label, least):
 
 
 def test_classifiers_without_labels_still_score_every_row(odd_docs):
-    none = odd_docs.select("doc_id", "text", F.lit(None).cast("int").alias("label"))
-    assert quality.fit_voters(none) is None and toxicity.fit_toxicity(none) is None
+    none = odd_docs.select("doc_id", F.lit(None).cast("int").alias("label"))
+    assert quality.fit_voters(odd_docs, none) is None and toxicity.fit_toxicity(odd_docs, none) is None
     assert odd_docs.select(quality.quality_scores(odd_docs, None)).count() == odd_docs.count()
     assert toxicity.toxicity_scores(odd_docs, None).count() == odd_docs.count()
 
 
+def test_samples_are_bounded_and_count_repeated_ids_once(odd_docs):
+    ids = odd_docs.select("doc_id", F.lit(1).alias("label")).distinct()
+    every = samples.drawn(odd_docs.select("doc_id", "text"), ids, 100, "salt").collect()
+    assert sorted(r.doc_id for r in every) == [1, 2, 4, 5, 7, 8, 9]
+    first = min(every, key=lambda r: r.draw)
+    assert samples.drawn(odd_docs.select("doc_id", "text"), ids, 1, "salt").collect() == [first]
+
+
 def test_language_model_counts(spark, no_docs):
     docs = spark.createDataFrame([(1, "A b a", True), (2, None, True), (3, "b c", False), (3, "b c", None)],
                                  "doc_id long, text string, learned boolean")
