@@ -426,6 +426,12 @@ def numeric_distributions(spark: SparkSession, root: str) -> DataFrame:
     return _diagnostic("numeric_distributions")(spark, root)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of every model feature from the training years to each evaluation year."""
+    from plaguecast.plans.drift import feature_drift as drift
+    return drift(_stored_dataset(spark, root), _settings())
+
+
 def approx_numeric_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Distribution summary with approximate percentiles."""
     from plaguecast.plans.diagnostics import numeric_distributions as dist

@@ -83,13 +83,12 @@ def rare_levels(ds: DataFrame, columns: Sequence[str], limit: int = RARE_LIMIT)
 def top_values(ds: DataFrame, columns: Sequence[str], k: int = TOP_K) -> DataFrame:
     """The ``k`` commonest values per column (NULL is a value, ordered after the others)."""
     counts = level_counts(ds, columns)
-    w_rank = Window.partitionBy("column").orderBy(F.col("count").desc(),
-                                                  F.col("value").asc_nulls_last())
-    w_all = Window.partitionBy("column")
-    ranked = counts.select("column", "value", "count",
-                           F.row_number().over(w_rank).alias("rank"),
-                           F.sum("count").over(w_all).alias("_rows"))
-    return ranked.where(F.col("rank") <= k).select(
+    # With the rank as the only window column, every task passes on its own first k alone.
+    by_count = Window.partitionBy("column").orderBy(F.col("count").desc(),
+                                                    F.col("value").asc_nulls_last())
+    first = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
+    rows = counts.groupBy("column").agg(F.sum("count").alias("_rows"))
+    return first.join(rows, "column").select(
         "column", F.col("rank").cast("int").alias("rank"), "value",
         F.col("count").cast("bigint").alias("count"),
         safe_ratio(F.col("count"), F.col("_rows")).alias("rate"))

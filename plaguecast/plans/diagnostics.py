@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plaguecast.functions.columns import finite_or_null, safe_ratio
+from plaguecast.operators.running_totals import running_totals
 from plaguecast.plans.training_data import (FeatureRoles, category_text, period_text,
                                             resolve_roles, train_rows)
 from plaguecast.recipe import RunSettings
@@ -96,7 +97,8 @@ def numeric_distributions(ds: DataFrame, settings: RunSettings, approximate: boo
     """Count, mean, sample std, extremes and five percentiles of each numeric feature over
     its finite train values.
 
-    Exact percentiles interpolate linearly between sorted values (as numpy does); the
+    Exact percentiles interpolate linearly between sorted values (as numpy does) and come
+    from running totals over the distinct values, so no task holds a whole feature.  The
     approximate form returns data values within 1/accuracy of the requested rank.
     """
     roles = resolve_roles(ds.schema, settings)
@@ -106,12 +108,13 @@ def numeric_distributions(ds: DataFrame, settings: RunSettings, approximate: boo
     aggs = []
     for c in feats:
         col = F.col(c)
-        pct = (F.percentile_approx(col, qs, accuracy) if approximate
-               else F.percentile(col, F.array(*[F.lit(q) for q in qs])))
+        pct = F.percentile_approx(col, qs, accuracy) if approximate else F.lit(None)
         aggs += [F.count(col).alias(f"{c}__count"), F.avg(col).alias(f"{c}__mean"),
                  F.stddev_samp(col).alias(f"{c}__std"), F.min(col).alias(f"{c}__min"),
                  F.max(col).alias(f"{c}__max"), pct.alias(f"{c}__pct")]
     long = _unpivot_row(train.agg(*aggs), feats, ["count", "mean", "std", "min", "max", "pct"])
+    if not approximate:
+        long = long.drop("pct").join(_exact_percentiles(train, feats, qs), "feature", "left")
     return long.select(
         "feature", F.col("count").cast("bigint").alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
@@ -121,6 +124,27 @@ def numeric_distributions(ds: DataFrame, settings: RunSettings, approximate: boo
         F.col("max").cast("double").alias("max"))
 
 
+def _exact_percentiles(train: DataFrame, feats: list[str], qs: list[float]) -> DataFrame:
+    """Per feature with values, the array ``pct`` of its percentiles ``qs``."""
+    counts = (train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in feats])).alias("v"))
+        .where("v.value IS NOT NULL").groupBy("v.feature", "v.value")
+        .agg(F.count(F.lit(1)).alias("n")))
+    placed = running_totals(counts, ["feature"], "value", ["n"])
+
+    def at(position):
+        here = (F.col("n_before") <= position) & (position < F.col("n_before") + F.col("n"))
+        return F.max(F.when(here, F.col("value")))
+
+    places = [F.lit(q) * (F.col("n_total") - 1) for q in qs]
+    found = placed.groupBy("feature", "n_total").agg(
+        *[at(F.floor(p)).alias(f"_low{i}") for i, p in enumerate(places)],
+        *[at(F.ceil(p)).alias(f"_high{i}") for i, p in enumerate(places)])
+    return found.select("feature", F.array(*[
+        F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (p - F.floor(p))
+        for i, p in enumerate(places)]).alias("pct"))
+
+
 def _null_pattern_classes(train: DataFrame, feats: list[str], id_col: str) -> list[list[str]]:
     """Group features whose missing rows are the same set (one aggregate over the rows)."""
     h = F.xxhash64(F.col(id_col)).cast("decimal(38,0)")
@@ -164,15 +188,11 @@ def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
         .select(idc, "_pair", "v.feature", "v.value"))
     counts = long.groupBy("_pair", "feature", "value").agg(F.count(F.lit(1)).alias("_c"))
     # Distinct values per (pair, feature); the running count gives each value's average rank.
-    w = (Window.partitionBy("_pair", "feature").orderBy("value")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(
-        "_pair", "feature", "value",
-        (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2.0).alias("_rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("_pair", "feature")).alias("_levels"))
+    ranks = running_totals(counts, ["_pair", "feature"], "value", ["_c"]).select(
+        "_pair", "feature", "value", (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("_rank"))
     ranked = long.join(ranks, ["_pair", "feature", "value"])
     wide = ranked.groupBy("_pair", idc).pivot("feature", feats).agg(F.first("_rank"))
-    levels = (ranks.groupBy("_pair").pivot("feature", feats).agg(F.first("_levels")))
+    levels = (ranks.groupBy("_pair").pivot("feature", feats).agg(F.count("value")))
     stats = _rank_sums(wide, feats)
     lev = {r["_pair"]: r.asDict() for r in levels.collect()}
     rows = []

@@ -79,7 +79,11 @@ def classification_metrics(scores: DataFrame, group_cols: Sequence[str] = (),
 
 def threshold_metrics(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Threshold metrics over all scores at one decision threshold."""
-    return classification_metrics(scores, (), threshold).select(*THRESHOLD_COLUMNS)
+    alert, positive = F.col("p") >= F.lit(threshold), F.col("y") == 1
+    counts = scores.agg(F.count_if(alert & positive).alias("tp"), F.count_if(alert & ~positive).alias("fp"),
+                        F.count_if(~alert & positive).alias("fn"), F.count_if(~alert & ~positive).alias("tn"))
+    return counts.select(F.lit(float(threshold)).alias("threshold"),
+                         *confusion_rates(*map(F.col, ("tp", "fp", "fn", "tn"))))
 
 
 def probability_metrics(scores: DataFrame) -> DataFrame:
