@@ -91,8 +91,18 @@ def production_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_shape_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The checked slim shape snapshot (raises on a key or not-null violation)."""
-    return slim_shape_snapshot(read_table(spark, root, "lot_shapes"))
+    """Replace the snapshot table by the checked slim snapshot, report on it and return it.
+
+    A key or not-null violation raises and writes nothing.
+    """
+    import json
+    from plaguecast.session import new_work_path, write_text
+    from plaguecast.sources.publish import read_current
+    from plaguecast.sources.shapes import replace_snapshot_table
+    work = new_work_path(spark, "shape-snapshots")
+    report = replace_snapshot_table(spark, read_table(spark, root, "lot_shapes"), f"{work}/table")
+    write_text(spark, f"{work}/report.json", json.dumps(report))
+    return read_current(spark, f"{work}/table")
 
 
 def shape_features(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +167,10 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_season_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows: label variants, QA counts, ENSO availability and source coverage."""
-    return _audit(spark, root)
+    """Write the label audit with its reports and slices; return the audit rows."""
+    from plaguecast.plans.audit import write_label_audit
+    from plaguecast.session import new_work_path
+    return write_label_audit(_audit(spark, root), new_work_path(spark, "label-audit"))
 
 
 def label_report_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -221,13 +233,21 @@ def lot_key_overlap(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ loading
 
 def load_field_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the delivered sample batch against the declared types and loaded keys.
+    """Append the delivered batch whole, or not at all; return its violations.
 
-    An empty result means :func:`plaguecast.sources.field_samples.load_batch` would append
-    the delivery whole.
+    The source tables stay as they are: an accepted batch becomes a new part of the sample
+    table under the shared folder, with a report on the table's size beside it.
     """
-    from plaguecast.sources.field_samples import batch_violations
-    return batch_violations(read_table(spark, root, "pest_sample_batch"), _samples(spark, root))
+    import json
+    from plaguecast.session import new_work_path, write_text
+    from plaguecast.sources.field_samples import VIOLATION_COLUMNS, load_batch
+    work = new_work_path(spark, "sample-load")
+    violations, report = load_batch(spark, read_table(spark, root, "pest_sample_batch"),
+                                    f"{work}/samples", _samples(spark, root))
+    if violations is not None:
+        return violations
+    write_text(spark, f"{work}/report.json", json.dumps(report))
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in VIOLATION_COLUMNS))
 
 
 # ------------------------------------------------------------ metrics of saved holdout scores
@@ -309,8 +329,12 @@ def choose_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def postprocess_holdout_scores(spark: SparkSession, root: str) -> DataFrame:
     """Saved scores calibrated (sigmoid) and classified at the recall-constrained threshold."""
-    from plaguecast.plans.postprocess import postprocess_scores
-    return postprocess_scores(_scores(spark, root), "sigmoid", "recall_constraint").predictions
+    from plaguecast.plans.postprocess import postprocess_scores, write_postprocessing
+    from plaguecast.session import new_work_path
+    work = new_work_path(spark, "postprocessing")
+    result = postprocess_scores(_scores(spark, root), "sigmoid", "recall_constraint")
+    write_postprocessing(result, "recall_constraint", work)
+    return spark.read.parquet(f"{work}/postprocessed_predictions")
 
 
 # ------------------------------------------------------------ the training dataset
@@ -366,11 +390,10 @@ def categorical_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def categorical_qa_report(spark: SparkSession, root: str) -> DataFrame:
-    """The categorical summary sorted by cardinality, then missing rate, both descending."""
-    from plaguecast.plans.categorical import categorical_summary as summary
-    from pyspark.sql import functions as F
-    return summary(*_categoricals(spark, root)).orderBy(F.col("cardinality").desc(),
-                                                        F.col("missing_rate").desc())
+    """Write all categorical reports; return the summary, largest cardinality first."""
+    from plaguecast.plans.categorical import write_categorical_reports
+    from plaguecast.session import new_work_path
+    return write_categorical_reports(*_categoricals(spark, root), new_work_path(spark, "categorical"))
 
 
 def rare_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -521,16 +544,31 @@ def early_stopped_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validated_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Walk-forward out-of-fold predictions with early stopping per fold."""
-    from plaguecast.plans.learn import cross_validated_predictions as oof
-    return oof(_stored_dataset(spark, root), _settings())
+    from plaguecast.plans.learn import cross_validated_predictions as oof, oof_fold_metrics
+    from plaguecast.session import new_work_path
+    work = new_work_path(spark, "out-of-fold")
+    oof(_stored_dataset(spark, root), _settings()).write.parquet(f"{work}/predictions")
+    predictions = spark.read.parquet(f"{work}/predictions")
+    oof_fold_metrics(predictions).write.parquet(f"{work}/fold_metrics")
+    return predictions
 
 
 def final_fit_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Refit on all training periods (all rounds kept), save the model bundle and score the
     evaluation periods with its calibrator (none by default) and fixed threshold."""
-    return _evaluation_scores(spark, root).select(
+    from plaguecast.plans.metrics import classification_metrics
+    from plaguecast.session import new_work_path
+    scores = _evaluation_scores(spark, root).select(
         "record_id", "target_rainy_year", "actual_target", "predicted_probability_raw",
         "predicted_probability", "predicted_class")
+    if not _settings().evaluation_periods:
+        return scores
+    work = new_work_path(spark, "evaluation")
+    scores.write.parquet(f"{work}/predictions")
+    scores = spark.read.parquet(f"{work}/predictions")
+    classification_metrics(scores, (), _settings().fixed_threshold, "predicted_probability",
+                           "actual_target").write.parquet(f"{work}/metrics")
+    return scores
 
 
 def score_with_bundle(spark: SparkSession, root: str) -> DataFrame:

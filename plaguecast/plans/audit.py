@@ -15,7 +15,7 @@ from plaguecast import recipe
 from plaguecast.functions.columns import safe_ratio
 from plaguecast.plans.features import enso_features
 from plaguecast.plans.spine import SPINE_COLUMNS, label_spine
-from plaguecast.session import materialize
+from plaguecast.session import materialize, write_text
 
 COVERAGE_FLAGS = (
     "has_target_year_rainy_climate", "has_prior_rainy_climate_history", "has_any_productividad",
@@ -147,6 +147,18 @@ def label_audit_slices(audit: DataFrame) -> DataFrame:
     return (audit.select(F.explode(F.array_compact(F.array(*conds))).alias("slice"), *KEY))
 
 
+def write_label_audit(audit: DataFrame, folder: str) -> DataFrame:
+    """Write the audit rows, both reports and a table for each slice; return the written rows."""
+    audit.write.parquet(f"{folder}/audit")
+    rows = audit.sparkSession.read.parquet(f"{folder}/audit")
+    label_report_by_year(rows).write.parquet(f"{folder}/report_by_year")
+    overall = label_report_overall(rows).select(F.to_json(F.struct("*"))).first()[0]
+    write_text(audit.sparkSession, f"{folder}/report_overall.json", overall)
+    for name, condition in _slices():
+        rows.where(condition).write.parquet(f"{folder}/{name}")
+    return rows
+
+
 REPORT_FLAGS = ("has_core_enso_forecast",) + COVERAGE_FLAGS
 # Every status the label rule can assign, in report order.
 TARGET_STATUSES = ("clean_negative", "clean_negative_with_suspicious_measurement",

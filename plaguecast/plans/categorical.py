@@ -124,3 +124,22 @@ def categorical_drift(ds: DataFrame, columns: Sequence[str],
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_distinct("value").alias("cardinality"))
+
+
+def write_categorical_reports(ds: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
+    """Write every report of this module as a table under ``folder``; return the summary.
+
+    The summary is sorted by cardinality, then by missing rate, both descending.
+    """
+    reports = {
+        "summary": categorical_summary(ds, columns).orderBy(F.desc("cardinality"),
+                                                            F.desc("missing_rate")),
+        "top_values": top_values(ds, columns),
+        "rare_levels": rare_levels(ds, columns),
+        "normalization_collisions": normalization_collisions(ds, columns),
+        "categorical_drift": categorical_drift(ds, columns),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{folder}/{name}")
+    return ds.sparkSession.read.parquet(f"{folder}/summary").orderBy(
+        F.desc("cardinality"), F.desc("missing_rate"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plaguecast.operators.constraints import find_violations
+from plaguecast.session import materialize
 from plaguecast.sources.publish import publish_append, read_appended
 
 # Text that stands for a missing value in a delivery (besides empty text).
@@ -168,18 +169,17 @@ def load_batch(spark: SparkSession, batch: DataFrame, table_path: str,
     """Append a delivery to the sample table at ``table_path`` only if it has no violation.
 
     Returns ``(violations, report)``.  With violations nothing is written and the
-    violations DataFrame is returned (persisted for inspection).  Otherwise the typed
-    delivery is appended as one finished part and the report gives total, usable and
-    ML-view rows of the table afterwards.
+    violations are returned.  Otherwise the typed delivery is appended as one finished part
+    and the report gives total, usable and ML-view rows of the table afterwards.  ``loaded``
+    names the rows loaded so far, if the table's earlier parts lie elsewhere.
     """
     loaded = loaded if loaded is not None else read_appended(spark, table_path)
-    violations = batch_violations(batch, loaded)
-    if violations.limit(1).count() > 0:
+    violations = materialize(batch_violations(batch, loaded))
+    if not violations.isEmpty():
         return violations, {"appended_rows": 0}
     typed = typed_batch(batch, loaded.schema)
-    publish_append(spark, typed, table_path)
-    after = read_appended(spark, table_path)
-    return None, {"appended_rows": typed.count(), **view_counts(after)}
+    part = spark.read.schema(typed.schema).parquet(publish_append(spark, typed, table_path))
+    return None, {"appended_rows": part.count(), **view_counts(loaded.unionByName(part))}
 
 
 def view_counts(samples: DataFrame) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plaguecast import recipe
 from plaguecast.operators.constraints import ConstraintViolation, find_violations
-from plaguecast.sources.publish import publish_replace
+from plaguecast.sources.publish import publish_replace, read_current
 
 SLIM_COLUMNS = (
     "shape_year", "mill_code", "mill_name", "environmental_lot_key", "productivity_lot_key",
@@ -48,7 +48,7 @@ def replace_snapshot_table(spark: SparkSession, shapes: DataFrame, table_path: s
     """
     slim = load_shape_snapshots(shapes)
     publish_replace(spark, slim, table_path)
-    written = spark.read.parquet(table_path)
+    written = read_current(spark, table_path)
     r = written.agg(F.count(F.lit(1)).alias("rows"),
                     F.count_distinct("environmental_lot_key").alias("distinct_lot_keys"),
                     F.min("shape_year").alias("min_shape_year"),
