@@ -7,6 +7,9 @@ first ``length`` words.  Leading bits of the keys split the suffixes into groups
 memory; sorting a group brings the suffixes below one node together.  Each input block
 sends on only its first suffix below a node: a passage in very many documents reaches its
 group once for each block.
+
+Suffixes are ordered by doc_id and first word.  Rows are told apart by doc_id and text, so
+equal rows are cut alike.
 """
 
 from __future__ import annotations
@@ -23,47 +26,59 @@ from plaguecast.llm.arrays import blocks, group_edges, packed, text_bytes, unpac
 
 _LEAST = -(1 << 63)  # stands for a null doc_id, before all others
 _SUFFIXES = ("part int, block string, home boolean, ids binary, sizes binary, keys binary, "
-             "places binary, repeated binary")
-_FOUND = "block string, ids binary, sizes binary, places binary"
-_STARTS = "doc_id long, starts array<int>"
+             "places binary, prints binary, repeated binary, tied binary, leaders binary")
+_HOME = ("ids", "sizes", "prints", "tied", "leaders")  # what only the last step needs of a block
+_FOUND = f"block string, {', '.join(f'{name} binary' for name in _HOME)}, places binary"
+_STARTS = "owner long, print long, starts array<int>"
 
 
 def _suffixes(length: int, parts: int):
     """Keys of all windows of a block, dealt to ``parts`` groups by their leading bits."""
     schema = pa.schema([("part", pa.int32()), ("block", pa.string()), ("home", pa.bool_()),
-                        *((name, pa.binary()) for name in ("ids", "sizes", "keys", "places", "repeated"))])
+                        *((name, pa.binary()) for name in ("ids", "sizes", "keys", "places", "prints",
+                                                           "repeated", "tied", "leaders"))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, 32 << 20):
-            ids = block.column("doc_id").fill_null(_LEAST).to_numpy(zero_copy_only=False)
+            ids = block.column("owner").to_numpy(zero_copy_only=False)
             order = np.argsort(ids, kind="stable")
             texts = text_bytes(block.column("text"))
             keys = [windows(words(texts[k])[2], length) for k in order]
             sizes, ids = np.array([len(k) for k in keys], dtype=np.int32), ids[order]
+            prints = block.column("print").to_numpy(zero_copy_only=False)[order]
             every = np.concatenate(keys)
-            by_key = np.argsort(every, kind="stable")
+            if (ids[1:] == ids[:-1]).any():
+                owner, starts = _owners(np.arange(len(every)), sizes)
+                by_key = np.lexsort((starts, ids[owner], every))
+            else:
+                by_key = np.argsort(every, kind="stable")
             ordered = every[by_key]
             first = np.diff(ordered, prepend=~ordered[:1]) != 0
-            rest = np.sort(by_key[~first]).astype(np.uint32)
+            rest = by_key[~first]
+            leaders = by_key[first][np.cumsum(first)[~first] - 1]
+            (owner, starts), (lead, lead_starts) = _owners(rest, sizes), _owners(leaders, sizes)
+            tie = (ids[owner] == ids[lead]) & (starts == lead_starts)  # not later than the first
+            home_only = {"prints": prints, "repeated": np.sort(rest[~tie]).astype(np.uint32),
+                         "tied": rest[tie].astype(np.uint32), "leaders": leaders[tie].astype(np.uint32)}
             ordered, places = ordered[first], by_key[first].astype(np.uint32)
             edges = group_edges(ordered, parts)
-            name = sha256(ids.tobytes() + sizes.tobytes()).hexdigest()
+            name = sha256(ids.tobytes() + prints.tobytes()).hexdigest()
             home = int(name[:8], 16) % parts  # the group that passes on what is known here already
             for part, (a, b) in enumerate(zip(edges, edges[1:])):
                 if b > a or part == home:
                     row = {"part": part, "block": name, "home": part == home, "ids": packed(ids),
                            "sizes": packed(sizes), "keys": packed(ordered[a:b]), "places": packed(places[a:b]),
-                           "repeated": packed(rest if part == home else rest[:0])}
+                           **{name: packed(x if part == home else x[:0]) for name, x in home_only.items()}}
                     yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     return split
 
 
-def _owners(places: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The doc_id and the first word of windows that are numbered through a block."""
+def _owners(places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the first word of windows that are numbered through a block."""
     ends = np.cumsum(sizes, dtype=np.int64)
     owner = np.searchsorted(ends, places, side="right")
-    return ids[owner], (places - ends[owner] + sizes[owner]).astype(np.int32)
+    return owner, (places - ends[owner] + sizes[owner]).astype(np.int32)
 
 
 def _repeats(group: pa.Table) -> pa.Table:
@@ -76,10 +91,10 @@ def _repeats(group: pa.Table) -> pa.Table:
     shared = np.sort(order[np.append(same, False) | np.insert(same, 0, False)]) if len(keys) else order
     cuts = np.cumsum([0, *map(len, places)])
     within = np.searchsorted(shared, cuts)
-    owners = [_owners(places[k][shared[a:b] - cuts[k]], unpacked(rows[k]["ids"], np.int64),
-                      unpacked(rows[k]["sizes"], np.int32))
+    owners = [_owners(places[k][shared[a:b] - cuts[k]], unpacked(rows[k]["sizes"], np.int32))
               for k, (a, b) in enumerate(zip(within, within[1:]))]
-    ids, starts = (np.concatenate(side) for side in zip(*owners))
+    ids = np.concatenate([unpacked(row["ids"], np.int64)[owner] for row, (owner, _) in zip(rows, owners)])
+    starts = np.concatenate([side for _, side in owners])
     order = np.lexsort((starts, ids, keys[shared]))
     ordered = keys[shared][order]
     begins = np.diff(ordered, prepend=~ordered[:1]) != 0
@@ -89,21 +104,25 @@ def _repeats(group: pa.Table) -> pa.Table:
     found = [np.append(places[k][shared[a:b][later[a:b]] - cuts[k]], unpacked(rows[k]["repeated"], np.uint32))
              for k, (a, b) in enumerate(zip(within, within[1:]))]
     return pa.table({"block": group["block"],
-                     "ids": pa.array([row["ids"] if row["home"] else None for row in rows], pa.binary()),
-                     "sizes": pa.array([row["sizes"] if row["home"] else None for row in rows], pa.binary()),
+                     **{name: pa.array([row[name] if row["home"] else None for row in rows], pa.binary())
+                        for name in _HOME},
                      "places": pa.array([packed(np.sort(f)) for f in found], pa.binary())})
 
 
 def _starts(block: pa.Table) -> pa.Table:
-    """Repeated windows of one block as first words by document."""
+    """Repeated windows of one block as first words by row."""
     rows = block.to_pylist()
     home = next(row for row in rows if row["ids"] is not None)
-    places = np.sort(np.concatenate([unpacked(row["places"], np.uint32) for row in rows])).astype(np.int64)
-    ids, starts = _owners(places, unpacked(home["ids"], np.int64), unpacked(home["sizes"], np.int32))
-    cuts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(ids)).astype(np.int32)),
+    places = np.concatenate([unpacked(row["places"], np.uint32) for row in rows])
+    tied = unpacked(home["tied"], np.uint32)[np.isin(unpacked(home["leaders"], np.uint32), places)]
+    places = np.unique(np.append(places, tied)).astype(np.int64)
+    owner, starts = _owners(places, unpacked(home["sizes"], np.int32))
+    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(owner)).astype(np.int32)),
                                      pa.array(starts, pa.int32()))
-    return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "starts": lists})
+    return pa.table({"owner": pa.array(unpacked(home["ids"], np.int64)[owner[cuts]], pa.int64()),
+                     "print": pa.array(unpacked(home["prints"], np.int64)[owner[cuts]], pa.int64()),
+                     "starts": lists})
 
 
 def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
@@ -112,12 +131,15 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or before it in the same document.
     Returns doc_id, n_words, n_removed and kept_text, the other words joined by one space.
     Null texts have no words; a null doc_id comes before all others.  Rows that share a
-    doc_id count as one document: a repeated row is no repeat of itself.
+    doc_id, or have none, are ordered by the passage's first word alone: where that is the
+    same, no copy is earlier and all stay, so a repeated row is no repeat of itself.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumns(
+        {"owner": F.coalesce("doc_id", F.lit(_LEAST)), "print": F.xxhash64("text")})
     parts = max(1, texts.rdd.getNumPartitions())
-    starts = texts.mapInArrow(_suffixes(length, parts), _SUFFIXES).groupBy("part").applyInArrow(
-        _repeats, _FOUND).groupBy("block").applyInArrow(_starts, _STARTS).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = texts.select("owner", "print", "text").mapInArrow(_suffixes(length, parts), _SUFFIXES).groupBy(
+        "part").applyInArrow(_repeats, _FOUND).groupBy("block").applyInArrow(_starts, _STARTS).groupBy(
+        "owner", "print").agg(F.first("starts").alias("starts"))  # equal rows have equal starts
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, found in batches:
@@ -128,9 +150,7 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 names=["n_words", "n_removed", "kept_text"])
 
     kept = F.arrow_udf(cut, "n_words long, n_removed long, kept_text string")
-    owner = F.coalesce("doc_id", F.lit(_LEAST))
-    return texts.withColumn("owner", owner).join(
-        starts.withColumnRenamed("doc_id", "owner"), "owner", "left").select(
+    return texts.join(starts, ["owner", "print"], "left").select(
         "doc_id", kept("text", "starts").alias("kept")).select("doc_id", "kept.*")
 
 

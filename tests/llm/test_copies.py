@@ -86,3 +86,14 @@ def test_repeated_rows_are_no_repeats_of_themselves(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(r.n_removed == 0 for r in rows if r.doc_id in (2, 5))
     assert [r.n_removed for r in rows if r.doc_id == 4] == [4]
     assert without_repeats(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_rows_that_share_an_id_or_have_none_keep_their_texts(spark, partitions):
+    # Made-up texts: a repeated row, and rows without an id of which two share a passage.
+    rows = [(5, "a b c d e"), (5, "a b c d e"), (6, "x a b c y"), (None, "k l m n o"), (None, "p k l m q"),
+            (None, "r s t u v"), (None, "r s t w w"), (7, "r s t"), (8, "f g h i"), (8, "f g h i"), (3, "g h i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).coalesce(partitions)
+    kept = Counter((r.doc_id, r.kept_text) for r in without_repeats(docs, 3).collect())
+    assert kept == Counter([(5, "a b c d e"), (5, "a b c d e"), (6, "x y"), (None, "k l m n o"), (None, "p q"),
+                            (None, "r s t u v"), (None, "r s t w w"), (7, ""), (8, "f"), (8, "f"), (3, "g h i")])
