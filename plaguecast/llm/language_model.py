@@ -28,7 +28,7 @@ from plaguecast.llm.storage import stored
 _END = np.uint64(1)  # stands for the end of a text in word lists, and for what precedes the first word
 _BITS = 10  # of the filter for each entered level
 _PROBES = 5
-_LEVELS = 24
+_LEVELS = 63  # no count is above the last level
 _PROBED_AT_ONCE = 1 << 16
 #: Weight of the word distribution behind a history seen n times: the larger of a constant and
 #: a power of n, as frequent words have ever more different followers.
@@ -132,7 +132,7 @@ def _filter(group: pa.Table) -> pa.Table:
     keys, index = np.unique(np.concatenate([unpacked(h.as_py(), np.uint32) for h in group["hashes"]]),
                             return_inverse=True)
     counts = np.bincount(index, np.concatenate([unpacked(c.as_py(), np.uint32) for c in group["counts"]]))
-    levels = np.minimum(1 + np.log2(counts).astype(np.int64), _LEVELS)
+    levels = 1 + np.log2(counts).astype(np.int64)
     size = np.uint64(-(-int(levels.sum()) * _BITS // 8) * 8)
     bits = np.zeros(int(size), dtype=bool)
     for level in range(1, int(levels.max()) + 1):

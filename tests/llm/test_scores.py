@@ -2,10 +2,12 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plaguecast.llm import digests, language_model, mixing, quality, queries, samples, sharding, toxicity
+from plaguecast.llm.arrays import packed
 
 
 def _area(scores, labels):
@@ -49,6 +51,17 @@ def test_language_model_counts(spark, no_docs):
     assert language_model.language_scores(no_docs.withColumn("learned", F.lit(True))).count() == 0
 
 
+def test_very_common_bigrams_keep_their_level():
+    bigrams = np.arange(1, 201, dtype=np.uint64)
+    counts = np.where(bigrams == 7, 3_000_000_000, 1).astype(np.uint32)
+    group = pa.table({"part": pa.array([0], pa.int32()), "hashes": [packed(bigrams.astype(np.uint32))],
+                      "counts": [packed(counts)]})
+    bits = language_model._filter(group)["bits"][0].as_py()
+    sizes = np.array([8 * len(bits)], dtype=np.uint64)
+    found = language_model.BigramFilter(bits, np.zeros(1, dtype=np.uint64), sizes).levels(bigrams)
+    assert found[6] == 32 and np.median(found) == 1
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark, odd_docs, no_docs):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     for shards in (1, 3, 8):
