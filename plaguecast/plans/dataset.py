@@ -151,12 +151,12 @@ def build_and_write_dataset(spark: SparkSession, root: str, output_dir: str,
 
 
 def prediction_frame(inputs: RecipeInputs, target_year: int) -> DataFrame:
-    """Feature rows for the coming season: every lot seen in the spine, at ``target_year``.
+    """Feature rows for the coming season: every lot sampled in any year, at ``target_year``.
 
     The same five families as the training dataset, with the same cutoffs, but no label:
     on 31 January of ``target_year`` these rows are what the model is asked to score.
     """
-    spine = label_spine(inputs.samples)
+    spine = label_spine(inputs.samples, exclude_years=())
     # Each lot keeps the productivity key of its most recent spine year.
     probes = materialize(
         spine.groupBy("lot_key")

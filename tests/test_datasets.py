@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -9,6 +10,7 @@ from plaguecast.plans.spine import label_spine
 from plaguecast.sources.datasets import (DatasetPathError, DatasetVersionError, read_dataset,
                                          read_manifest, write_dataset)
 from plaguecast.sources.tables import read_table
+from tests.builders import sample, samples_df
 from tests.compare import assert_same_rows
 
 
@@ -115,3 +117,10 @@ def test_prediction_frame_matches_dataset_features(spark, data_dir):
     want = ds.select(*feature_cols).toPandas()
     assert len(want) > 0
     assert_same_rows(got, want)
+
+
+def test_prediction_frame_has_lots_sampled_only_in_2021(spark, data_dir):
+    from plaguecast.plans.dataset import inputs_from_tables, prediction_frame
+    samples = samples_df(spark, [sample("a", "1000-001", "2021-07-01", 0.1), sample("b", "1000-002", "2020-07-01", 0.1)])
+    inputs = replace(inputs_from_tables(spark, os.path.join(data_dir, "sf0.001")), samples=samples)
+    assert {r.lot_key for r in prediction_frame(inputs, 2025).collect()} == {"1000-001", "1000-002"}
