@@ -116,17 +116,16 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[dict[str, float]])
     return factors
 
 
-def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float],
-            whole: float = 0.05) -> DataFrame:
+def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
     """Add tokens, probability and selected to every document of a table with column ``text``.
 
     ``targets`` gives the token shares of the values of some columns; what they leave to 1
     goes to all other values together, null included.  A number instead of shares raises the
     present shares to that power, which evens them out; values with less than a hundredth of
     all tokens then count together, so that at most 100 remain.
-    No document is repeated: the scarcest combinations, with up to the share ``whole`` of the
-    target, are taken whole, which keeps them from shrinking the sample.  Tokens are estimated
-    from the text's bytes.  Rows with equal doc_id and text share their draw.
+    No document is repeated: the scarcest combination is taken whole, which gives the largest
+    sample that meets all targets.  Tokens are estimated from the text's bytes.  Rows with equal
+    doc_id and text share their draw.
     """
     size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / F.lit(4)), F.lit(1))
     weighed = docs.withColumn("tokens", size.cast("long"))
@@ -147,11 +146,8 @@ def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float],
     wanted = [_shares(target, keys[:, k], tokens) for k, target in enumerate(targets.values())]
     factors = rake(keys, tokens, wanted)
     ratios = np.array([reduce(mul, (f[v] for f, v in zip(factors, key))) for key in keys])
-    order = np.argsort(-ratios)
-    above = np.cumsum((tokens * ratios)[order])
-    most = ratios[order][np.searchsorted(above, whole * above[-1])]
 
-    chance = F.lit(1.0 / most)
+    chance = F.lit(1.0 / ratios.max())
     for value, factor in zip(values.values(), factors):
         pairs = [F.lit(x) for pair in factor.items() for x in pair]
         chance = chance * F.element_at(F.create_map(*pairs), value)

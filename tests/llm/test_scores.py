@@ -96,3 +96,18 @@ def test_mixture_of_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(0 <= r.probability <= 1 for r in rows)
     assert mixing.sampled(no_docs, {"lang": 0.5}).count() == 0
     assert mixing.fit_topics(no_docs) is None
+
+
+def _expected_shares(rows, column):
+    """Token share of each value among the documents that are drawn on average."""
+    drawn = {}
+    for r in rows:
+        drawn[r[column]] = drawn.get(r[column], 0) + r.tokens * r.probability
+    return {value: tokens / sum(drawn.values()) for value, tokens in drawn.items()}
+
+
+def test_scarce_values_meet_their_target(spark):
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"),
+                                    F.when(F.col("id") < 1, "rare").otherwise("common").alias("source"))
+    rows = mixing.sampled(docs, {"source": {"rare": 0.04}}).collect()
+    assert math.isclose(_expected_shares(rows, "source")["rare"], 0.04, rel_tol=1e-6)
