@@ -1,8 +1,9 @@
 """Sampling of documents so that their tokens meet target shares by source, language and topic.
 
 The token weights of all combinations are raked: scaled to the target shares of one column
-after the other until all hold.  The result is a factor for each value of each column; a
-document is drawn with a probability in proportion to the product of its factors.
+after the other until all hold.  A document is drawn with a probability in proportion to what
+its combination was scaled by.  Every value counts, however many there are: tables of many
+combinations are raked by Spark, smaller ones in memory, with the same result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from plaguecast.llm.storage import stored
 _OTHER = "(other)"  # values without a target of their own, and nulls
 _ROUNDS = 200
 _SETTLED = 1e-9
+_TINY = 1e-300
 _STEPS = 1 << 53
+_IN_MEMORY = 100_000  # combinations
 
 
 @dataclass(frozen=True)
@@ -99,21 +102,61 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[dict[str, float]])
     ``cells`` has a row of values for each combination.  Values without tokens are left out
     and the other targets of their column scaled up.
     """
-    factors = [dict.fromkeys(set(column), 1.0) for column in cells.T]
+    columns = [np.unique(column, return_inverse=True) for column in cells.T]
+    wanted = [np.array([target.get(value, 0.0) for value in values])
+              for (values, _), target in zip(columns, targets)]
+    factors = [np.ones(len(values)) for values, _ in columns]
     weights = tokens / tokens.sum()
     for _ in range(_ROUNDS):
         moved = 0.0
-        for column, target, factor in zip(cells.T, targets, factors):
-            present = sum(target.get(value, 0.0) for value in factor)
-            for value in factor:
-                here = column == value
-                ratio = target.get(value, 0.0) / present / max(weights[here].sum(), 1e-300)
-                weights[here] *= ratio
-                factor[value] *= ratio
-                moved = max(moved, abs(ratio - 1))
+        for (_, index), want, factor in zip(columns, wanted, factors):
+            ratio = want / max(want.sum(), _TINY) / np.maximum(np.bincount(index, weights), _TINY)
+            weights = weights * ratio[index]
+            factor *= ratio
+            moved = max(moved, np.abs(ratio - 1).max())
         if moved < _SETTLED:
             break
-    return factors
+    return [dict(zip(values, factor.tolist())) for (values, _), factor in zip(columns, factors)]
+
+
+def _raked_in_memory(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
+    """The combinations with the column ``ratio``, what each was scaled by."""
+    rows = cells.select(*targets, "tokens").collect()
+    keys, tokens = np.array([row[:-1] for row in rows], dtype=object), np.array([float(row[-1]) for row in rows])
+    factors = rake(keys, tokens, [_shares(target, keys[:, k], tokens) for k, target in enumerate(targets.values())])
+    ratios = [float(reduce(mul, (f[v] for f, v in zip(factors, key)))) for key in keys]
+    schema = ", ".join([*(f"`{name}` string" for name in targets), "ratio double"])
+    return cells.sparkSession.createDataFrame([(*key, ratio) for key, ratio in zip(keys, ratios)], schema)
+
+
+def _raked_by_spark(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
+    """As :func:`_raked_in_memory`, with grouped sums for any number of combinations."""
+    total = cells.agg(F.sum("tokens")).first()[0]
+    cells = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
+    wanted = {}
+    for name, target in targets.items():
+        present = cells.groupBy(name).agg(F.sum("weight").alias("share"))
+        if isinstance(target, float):
+            share = F.pow("share", F.lit(target))
+        else:
+            pairs = [F.lit(x) for pair in _with_rest(target).items() for x in pair]
+            share = F.element_at(F.create_map(*pairs), F.col(name))
+        wanted[name] = stored(present.select(name, share.alias("wanted")), "token-targets")
+        whole = wanted[name].agg(F.sum("wanted")).first()[0]
+        wanted[name] = wanted[name].withColumn("wanted", F.col("wanted") / F.lit(max(whole, _TINY)))
+    for _ in range(_ROUNDS):
+        cells = cells.withColumn("moved", F.lit(0.0))
+        for name in targets:
+            here = F.greatest(F.sum("weight"), F.lit(_TINY)).alias("here")
+            ratios = cells.groupBy(name).agg(here).join(wanted[name], name).select(
+                name, (F.col("wanted") / F.col("here")).alias("by"))
+            cells = cells.join(ratios, name).withColumns({
+                "weight": F.col("weight") * F.col("by"),
+                "moved": F.greatest("moved", F.abs(F.col("by") - 1))}).drop("by")
+        cells = stored(cells, "raked-cells")
+        if cells.agg(F.max("moved")).first()[0] < _SETTLED:
+            break
+    return cells.select(*targets, (F.col("weight") / F.col("tokens")).alias("ratio"))
 
 
 def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
@@ -121,50 +164,41 @@ def sampled(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float])
 
     ``targets`` gives the token shares of the values of some columns; what they leave to 1
     goes to all other values together, null included.  A number instead of shares raises the
-    present shares to that power, which evens them out; values with less than a hundredth of
-    all tokens then count together, so that at most 100 remain.
+    present share of each value to that power, which evens them out.
     No document is repeated: the scarcest combination is taken whole, which gives the largest
     sample that meets all targets.  Tokens are estimated from the text's bytes.  Rows with equal
     doc_id and text share their draw.
     """
     size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / F.lit(4)), F.lit(1))
-    weighed = docs.withColumn("tokens", size.cast("long"))
-    names = {name: f"value of {name}" for name in targets}
-    plain = {name: F.coalesce(F.col(name).cast("string"), F.lit(_OTHER)) for name in targets}
-    every = stored(weighed.select("tokens", *(plain[name].alias(names[name]) for name in targets)).groupBy(
-        *names.values()).agg(F.sum("tokens").alias("tokens")), "token-cells")
-    apart = {name: _large_values(every, names[name]) if isinstance(target, float) else list(target)
-             for name, target in targets.items()}
-    values = {name: F.when(plain[name].isin(apart[name]), plain[name]).otherwise(F.lit(_OTHER))
-              for name in targets}
-    cells = every.groupBy(*(F.when(F.col(names[name]).isin(apart[name]), F.col(names[name]))
-                            .otherwise(F.lit(_OTHER)).alias(names[name]) for name in targets)).agg(
-        F.sum("tokens").alias("tokens")).collect()
-    if not cells:
-        return weighed.withColumns({"probability": F.lit(1.0), "selected": F.lit(True)})
-    keys, tokens = np.array([row[:-1] for row in cells], dtype=object), np.array([float(row[-1]) for row in cells])
-    wanted = [_shares(target, keys[:, k], tokens) for k, target in enumerate(targets.values())]
-    factors = rake(keys, tokens, wanted)
-    ratios = np.array([reduce(mul, (f[v] for f, v in zip(factors, key))) for key in keys])
-
-    chance = F.lit(1.0 / ratios.max())
-    for value, factor in zip(values.values(), factors):
-        pairs = [F.lit(x) for pair in factor.items() for x in pair]
-        chance = chance * F.element_at(F.create_map(*pairs), value)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("mix")), 11) / F.lit(float(_STEPS))
-    return weighed.withColumn("probability", F.least(chance, F.lit(1.0))).withColumn(
-        "selected", draw < F.col("probability"))
-
-
-def _large_values(cells: DataFrame, column: str) -> list[str]:
-    """Values that hold at least a hundredth of all tokens."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    return [row[0] for row in cells.groupBy(column).agg(F.sum("tokens").alias("tokens")).where(
-        F.col("tokens") * 100 >= F.lit(total)).collect()]
+    by_value = {f"value of {name}": target for name, target in targets.items()}
+    weighed = docs.withColumns({"tokens": size.cast("long"), "draw of row": draw} | {
+        f"value of {name}": _value(name, target) for name, target in targets.items()})
+    cells = stored(weighed.groupBy(*by_value).agg(F.sum("tokens").alias("tokens")), "token-cells")
+    number = cells.count()
+    if not number:
+        return docs.withColumns({"tokens": size.cast("long"), "probability": F.lit(1.0), "selected": F.lit(True)})
+    rake_cells = _raked_in_memory if number <= _IN_MEMORY else _raked_by_spark
+    raked = stored(rake_cells(cells, by_value), "token-ratios")
+    most = max(raked.agg(F.max("ratio")).first()[0] or 0.0, _TINY)
+    return weighed.join(raked.withColumnRenamed("ratio", "ratio of row"), list(by_value)).withColumn(
+        "probability", F.least(F.col("ratio of row") / F.lit(most), F.lit(1.0))).withColumn(
+        "selected", F.col("draw of row") < F.col("probability")).drop("draw of row", "ratio of row", *by_value)
+
+
+def _value(name: str, target: Mapping[str, float] | float) -> Column:
+    """The value that a row counts for."""
+    plain = F.coalesce(F.col(name).cast("string"), F.lit(_OTHER))
+    return plain if isinstance(target, float) else F.when(plain.isin(list(target)), plain).otherwise(F.lit(_OTHER))
+
+
+def _with_rest(target: Mapping[str, float]) -> dict[str, float]:
+    return {**target, _OTHER: max(0.0, 1 - sum(target.values()))}
 
 
 def _shares(target: Mapping[str, float] | float, column: np.ndarray, tokens: np.ndarray) -> dict[str, float]:
-    if isinstance(target, float):
-        present = {value: tokens[column == value].sum() ** target for value in set(column)}
-        return {value: share / sum(present.values()) for value, share in present.items()}
-    return {**target, _OTHER: max(0.0, 1 - sum(target.values()))}
+    if not isinstance(target, float):
+        return _with_rest(target)
+    values, index = np.unique(column, return_inverse=True)
+    present = np.bincount(index, tokens) ** target
+    return dict(zip(values, (present / present.sum()).tolist()))

@@ -111,3 +111,17 @@ def test_scarce_values_meet_their_target(spark):
                                     F.when(F.col("id") < 1, "rare").otherwise("common").alias("source"))
     rows = mixing.sampled(docs, {"source": {"rare": 0.04}}).collect()
     assert math.isclose(_expected_shares(rows, "source")["rare"], 0.04, rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("in_memory", [100_000, 0])
+def test_each_of_many_small_values_has_its_own_target(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "_IN_MEMORY", in_memory)
+    docs = spark.range(1200).select(
+        F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 7 < 3, "x").alias("lang"),
+        F.when(F.col("id") < 400, "hot").otherwise((F.col("id") % 200).cast("string")).alias("source"))
+    rows = mixing.sampled(docs, {"source": 0.85, "lang": {"x": 0.5}}).collect()
+    hot, small = (1 / 3) ** 0.85, (1 / 300) ** 0.85
+    shares = _expected_shares(rows, "source")
+    assert len(rows) == 1200 and math.isclose(shares["hot"], hot / (hot + 200 * small), rel_tol=1e-6)
+    assert math.isclose(shares["7"], small / (hot + 200 * small), rel_tol=1e-6)
+    assert math.isclose(_expected_shares(rows, "lang")["x"], 0.5, rel_tol=1e-6)
