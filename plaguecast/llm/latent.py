@@ -1,23 +1,28 @@
-"""Latent-semantic vectors of whole texts, fitted on a bounded sample.
+"""Latent-semantic vectors of whole texts.
 
 The terms are hashed byte triplets and a few signs of a text's make-up: repeated words
 and word pairs, and words in capitals or with marks.  Term counts are damped, weighted by
-rarity and projected on the leading singular vectors of the sample.
+rarity and projected on the leading singular vectors of the texts that the space is fitted on.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from plaguecast.llm.arrays import words
+from plaguecast.llm.arrays import text_bytes, words
 
 _TRIPLETS = 2048
 _SIGNS = 7
 TERMS = _TRIPLETS + _SIGNS
 _AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1000
 _SIGN_WEIGHT = 3.0
 _BYTES = np.arange(256)
 _CAPITAL = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
@@ -72,8 +77,58 @@ class LatentSpace:
 def fit_space(rows: np.ndarray, dimensions: int = 64) -> LatentSpace:
     """The leading singular directions of weighted term counts, one row for each text."""
     seen = (rows > 0).sum(axis=0)
-    weights = np.log((1 + len(rows)) / (1 + seen)).astype(np.float32) + np.float32(0.1)
+    weights = _rarity(len(rows), seen)
     weights[_TRIPLETS:] = _SIGN_WEIGHT
     weighted = rows * weights
-    _, vectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    return _leading(weights, (weighted.T @ weighted).astype(np.float64), dimensions)
+
+
+def _leading(weights: np.ndarray, products: np.ndarray, dimensions: int) -> LatentSpace:
+    _, vectors = np.linalg.eigh(products)
     return LatentSpace(weights, np.ascontiguousarray(vectors[:, ::-1][:, :dimensions], dtype=np.float32))
+
+
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each triplet term: texts, texts with the term, and its products with all terms."""
+    size, seen = 0, np.zeros(_TRIPLETS, dtype=np.int64)
+    products = np.zeros((_TRIPLETS, _TRIPLETS), dtype=np.float32)
+    for batch in batches:
+        texts = text_bytes(batch.column("text"))
+        for first in range(0, len(texts), _ROWS_AT_ONCE):
+            rows = np.array([triplets(text) for text in texts[first:first + _ROWS_AT_ONCE]])
+            size, seen = size + len(rows), seen + (rows > 0).sum(axis=0)
+            products += rows.T @ rows
+    if size:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(_TRIPLETS), pa.int32()), pa.array(np.full(_TRIPLETS, size), pa.int64()),
+             pa.array(seen, pa.int64()), pa.array([row.tobytes() for row in products], pa.binary())],
+            names=["term", "size", "seen", "products"])
+
+
+def _summed(group: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(row.as_py(), dtype=np.float32) for row in group["products"]],
+                   axis=0, dtype=np.float64)
+    return pa.table({"term": group["term"][:1], "size": [pc.sum(group["size"]).as_py()],
+                     "seen": [pc.sum(group["seen"]).as_py()], "products": pa.array([total.tobytes()], pa.binary())})
+
+
+def fit_triplet_space(docs: DataFrame, dimensions: int) -> LatentSpace | None:
+    """The space of the triplets of all texts in column ``text``; None without texts.
+
+    Term rarity and the products of terms are added up over the whole table.  Each task sends
+    16 MB of sums however much it reads, so there are only as many tasks as run at once.
+    """
+    schema = "term int, size long, seen long, products binary"
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    sums = docs.select("text").coalesce(tasks).mapInArrow(_products, schema).groupBy("term").applyInArrow(
+        _summed, schema).collect()
+    if not sums:
+        return None
+    sums.sort(key=lambda row: row.term)
+    weights = _rarity(sums[0].size, np.array([row.seen for row in sums]))
+    products = np.array([np.frombuffer(row.products, dtype=np.float64) for row in sums])
+    return _leading(weights, products * np.outer(weights, weights), dimensions)
+
+
+def _rarity(size: int, seen: np.ndarray) -> np.ndarray:
+    return np.log((1 + size) / (1 + seen)).astype(np.float32) + np.float32(0.1)

@@ -15,16 +15,20 @@ from operator import mul
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from plaguecast.llm.arrays import text_bytes
-from plaguecast.llm.latent import LatentSpace, fit_space, triplets
-from plaguecast.llm.samples import drawn
+from plaguecast.llm.latent import LatentSpace, fit_triplet_space, triplets
 from plaguecast.llm.storage import stored
 
 _OTHER = "(other)"  # values without a target of their own, and nulls
+_DIMENSIONS = 32
+_PLACED = "lang string, place array<float>"
 _ROUNDS = 200
 _SETTLED = 1e-9
 _TINY = 1e-300
@@ -50,33 +54,45 @@ class Topics:
         return np.argmax(places @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2, axis=1).astype(np.int32)
 
 
-def fit_topics(docs: DataFrame, topics: int = 4, sample: int = 2000) -> Topics | None:
-    """Centres of ``topics`` groups of a bounded sample of texts, drawn by a hash of doc_id.
+def fit_topics(docs: DataFrame, topics: int = 4) -> Topics | None:
+    """Centres of ``topics`` groups of all texts; None without texts.
 
-    None if no drawn document has a text; fewer texts than topics give as many topics as texts.
+    Fewer different texts than topics give as many topics as texts.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [triplets(t).astype(np.float16).tobytes() for t in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())],
-                                             names=["lang", "terms"])
-
-    texts = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    chosen = drawn(texts, docs.select("doc_id"), sample, "topic").where("text IS NOT NULL").orderBy("draw")
-    rows = chosen.select("text", "lang").mapInArrow(count, "lang string, terms binary").collect()
-    if not rows:
+    texts = docs.where("text IS NOT NULL").select("text", F.col("lang").cast("string").alias("lang"))
+    space = fit_triplet_space(texts, _DIMENSIONS)
+    if space is None:
         return None
-    counts = np.array([np.frombuffer(row.terms, dtype=np.float16) for row in rows], dtype=np.float32)
-    space = fit_space(counts, dimensions=32)
-    places, langs = space.place(counts), np.array([str(row.lang) for row in rows])
-    means = {row.lang: places[langs == str(row.lang)].mean(axis=0) for row in rows}
-    places = _unit(places - np.array([means[row.lang] for row in rows]))
-    centres = places[:topics].copy()
-    for _ in range(25):
-        nearest = np.argmax(places @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
-        for k in np.unique(nearest):
-            centres[k] = places[nearest == k].mean(axis=0)
-    return Topics(space, means, centres)
+    shared = docs.sparkSession.sparkContext.broadcast(space)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.array([triplets(text) for text in text_bytes(batch.column("text"))])
+                yield _placed(batch.column("lang"), shared.value.place(rows))
+
+    placed = stored(texts.mapInArrow(place, _PLACED), "text-places")
+    means = {row.lang: row.mean.toArray().astype(np.float32) for row in placed.groupBy("lang").agg(
+        Summarizer.mean(array_to_vector("place")).alias("mean")).collect()}
+    shared_means = docs.sparkSession.sparkContext.broadcast(means)
+
+    def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("place").flatten().to_numpy().reshape(-1, _DIMENSIONS)
+                langs = batch.column("lang")
+                yield _placed(langs, _unit(rows - np.array([shared_means.value[x] for x in langs.to_pylist()])))
+
+    centred = stored(placed.mapInArrow(centre, _PLACED), "centred-places")
+    groups = KMeans(k=topics, maxIter=25, seed=7, featuresCol="place").fit(
+        centred.select(array_to_vector("place").alias("place")))
+    return Topics(space, means, np.array(groups.clusterCenters(), dtype=np.float32))
+
+
+def _placed(langs: pa.Array, places: np.ndarray) -> pa.RecordBatch:
+    edges = pa.array(np.arange(0, places.size + 1, _DIMENSIONS), pa.int32())
+    lists = pa.ListArray.from_arrays(edges, pa.array(places.reshape(-1), pa.float32()))
+    return pa.RecordBatch.from_arrays([langs, lists], names=["lang", "place"])
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -125,3 +125,14 @@ def test_each_of_many_small_values_has_its_own_target(spark, monkeypatch, in_mem
     assert len(rows) == 1200 and math.isclose(shares["hot"], hot / (hot + 200 * small), rel_tol=1e-6)
     assert math.isclose(shares["7"], small / (hot + 200 * small), rel_tol=1e-6)
     assert math.isclose(_expected_shares(rows, "lang")["x"], 0.5, rel_tol=1e-6)
+
+
+def test_topics_are_fitted_on_every_text(spark):
+    # Made-up texts on two subjects, in one common and 40 very rare languages.
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, F.col("id").cast("string")).alias("lang"),
+        F.when(F.col("id") % 2 == 0, "rain wind cloud storm").otherwise("goal match team score").alias("text"))
+    fitted = mixing.fit_topics(docs, topics=2)
+    assert len(fitted.means) == 41 and len(fitted.centres) == 2
+    found = docs.where("lang IS NULL").select("text", mixing.topic(docs, fitted).alias("topic")).distinct().collect()
+    assert len(found) == len({r.topic for r in found}) == 2
