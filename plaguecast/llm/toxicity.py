@@ -3,7 +3,9 @@
 The lexicon is learned: word beginnings of 4 to 8 bytes that are several times as common in
 toxic documents as in others, which also covers inflected forms.  The features are lexicon densities, closeness
 of lexicon words to second-person pronouns, and rates of capitals, marks and obfuscation.
-Lexicon, trees and calibration are learned on separate parts of a bounded sample.
+Lexicon, trees and calibration are learned on separate parts of a bounded sample.  Sample and
+parts are drawn by class, so that rare toxic texts reach each of them; weights restore the
+shares of the classes.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ _LENGTHS = (4, 6, 8)
 _LEAST_DOCS, _LEAST_ODDS = 3, 4.0
 _STRONG = 2.0  # log odds of entries that are also counted apart
 _TREES, _DEPTH = 20, 3
+#: Parts that the rows of a class are dealt to in turn: lexicon below 5, trees below 8, calibration.
+_TURNS = (5, 8, 0, 1, 6, 2, 3, 9, 4, 7)
 _RAW_SHARE = 0.01  # of the uncalibrated probability, which orders equally calibrated texts
 _SECOND_PERSON = ("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta "
                   "tes vous votre vos tú ti tus usted ustedes vosotros").split()
@@ -150,26 +154,47 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, known: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
     """Fit on the texts of at most ``sample`` rows of ``known`` (doc_id, label), drawn by a hash.
 
-    Rows without a label or a text are left out.  None if either class is missing among the
-    rows for the trees or for the calibration.
+    Up to half of them are toxic, or more if there are too few others.  Rows without a label or
+    a text are left out.  None if the rest lacks a class.
     """
     ids = known.where("label IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
-    texts = drawn(docs.select("doc_id", "text"), ids, sample, "toxicity").where("text IS NOT NULL")
-    chosen = stored(texts.withColumn("part", F.pmod("draw", F.lit(10))), "toxicity-sample")
+    ids = ids.join(docs.where("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
+    sizes = {row.toxic: row["count"] for row in ids.groupBy((F.col("label") == 1).alias("toxic")).count().collect()}
+    if len(sizes) < 2:
+        return None
+    toxic = min(sizes[True], max(sample // 2, sample - sizes[False]))
+    by_chance = F.xxhash64("doc_id", F.lit("toxicity"))
+    both = ids.where("label = 1").orderBy(by_chance).limit(toxic).unionByName(
+        ids.where("label != 1").orderBy(by_chance).limit(sample - toxic))
+    texts = stored(drawn(docs.select("doc_id", "text").where("text IS NOT NULL"), both, sample, "toxicity"),
+                   "toxicity-sample")
+    chosen = texts.join(F.broadcast(_parts(texts, sizes)), "doc_id")
     lexicon = learn_lexicon(chosen.where("part < 5"))
     rows = stored(chosen.where("part >= 5").select(
-        "part", "label", features(chosen, lexicon).alias("features")), "toxicity-features")
+        "part", "label", "weight", features(chosen, lexicon).alias("features")), "toxicity-features")
     for part in ("part < 8", "part >= 8"):
         if rows.where(part).select("label").distinct().count() < 2:
             return None
-    trees = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, stepSize=0.2, seed=7).fit(
-        rows.where("part < 8").select("label", array_to_vector("features").alias("features")))
+    trees = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, stepSize=0.2, seed=7, weightCol="weight").fit(
+        rows.where("part < 8").select("label", "weight", array_to_vector("features").alias("features")))
     model = ToxicityModel(lexicon, trees, None)
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight").fit(
         model.raw(rows.where("part >= 8")))
     return ToxicityModel(lexicon, trees, calibration)
 
 
+def _parts(texts: DataFrame, sizes: dict[bool, int]) -> DataFrame:
+    """Part and weight of each row of the sample; the only row of a class is in both last parts."""
+    rows, dealt = texts.select("doc_id", "label", "draw").orderBy("draw").collect(), []
+    for toxic, size in sizes.items():
+        ids = [row.doc_id for row in rows if (row.label == 1) == toxic]
+        weight = size / max(len(ids), 1) * len(rows) / sum(sizes.values())
+        turns = ids * 2 if len(ids) == 1 else ids
+        dealt += [(doc_id, _TURNS[k % len(_TURNS)], weight) for k, doc_id in enumerate(turns)]
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.sparkSession.createDataFrame(dealt, f"doc_id {kind}, part int, weight double")
+
+
 def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Score every document between 0 and 1: doc_id and score; without a model all score 0."""
     if model is None:

@@ -136,3 +136,14 @@ def test_topics_are_fitted_on_every_text(spark):
     assert len(fitted.means) == 41 and len(fitted.centres) == 2
     found = docs.where("lang IS NULL").select("text", mixing.topic(docs, fitted).alias("topic")).distinct().collect()
     assert len(found) == len({r.topic for r in found}) == 2
+
+
+@pytest.mark.parametrize("toxic", [1, 3])
+def test_very_rare_toxic_labels_still_give_a_model(spark, toxic):
+    # Made-up texts; the toxic ones are fewer than the sample would hold by chance.
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.when(
+        F.col("id") < toxic, "YOU are a vile vile fool!!").otherwise("a calm note on the weather").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") < toxic).cast("int").alias("label"))
+    model = toxicity.fit_toxicity(docs, labels, sample=100)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert len(scores) == 600 and scores[0] > scores[599]
