@@ -24,7 +24,6 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm.arrays import text_bytes
 
 _BLANK = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A blank and the run of other characters behind it, or blanks alone.  The pieces that may
@@ -174,8 +173,7 @@ def encoded(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "to
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition.value)
         for texts in batches:
-            rows = [codec.encode(text or "") for text in texts.to_pylist()]
-            yield _lists(rows)
+            yield _lists([codec.encode(text.as_py() or "") for text in texts])
 
     return docs.withColumn(ids, encode(F.col("text")))
 
@@ -197,6 +195,27 @@ def decoded(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "to
     return docs.withColumn(text, decode(F.col(ids)))
 
 
+def round_trip(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "token_ids",
+               text: str = "decoded_text") -> DataFrame:
+    """Add the token ids of column ``text`` and the text that they decode to.
+
+    The result is that of :func:`encoded` and :func:`decoded`; both run in the same Python
+    worker with one codec, so that each task holds the vocabulary and its memory once.
+    """
+    definition = _definition(spark, tokenizer)
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(definition.value)
+        for texts in batches:
+            rows = [codec.encode(value.as_py() or "") for value in texts]
+            yield pa.StructArray.from_arrays(
+                [_lists(rows), pa.array(map(codec.decode, rows), pa.string())], names=["ids", "text"])
+
+    result = docs.withColumn("round trip", both(F.col("text")))
+    return result.withColumns({ids: F.col("round trip.ids"), text: F.col("round trip.text")}).drop("round trip")
+
+
 def _definition(spark: SparkSession, tokenizer: str):
     with open(tokenizer, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())

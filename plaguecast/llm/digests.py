@@ -8,18 +8,16 @@ length on a logarithmic scale.  Texts that share most of their passages share mo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
-
-from plaguecast.llm.arrays import text_bytes
 
 BUCKETS = 1024
+_BYTES = 1 + BUCKETS // 4
 _AT_ONCE = 1 << 20
 _LENGTH_STEPS = 16  # codes by which a length grows from n to e * n
 _LENGTH_SHARE = 0.1  # of the difference score
@@ -45,34 +43,38 @@ def digest(text: bytes) -> str:
     return bytes([length]).hex() + body.tobytes().hex()
 
 
-def likeness(first: list[str], second: list[str]) -> np.ndarray:
+def likeness(first: Sequence[str], second: Sequence[str]) -> np.ndarray:
     """1 less the bounded difference score of pairs of digests: 1 for equal ones, 0 at least."""
-    left, right = (np.frombuffer(bytes.fromhex("".join(side)), dtype=np.uint8)
-                   .reshape(len(side), -1) for side in (first, second))
+    left, right = (np.frombuffer(bytes.fromhex("".join(side)), dtype=np.uint8).reshape(-1, _BYTES)
+                   for side in (first, second))
     lengths = np.abs(left[:, 0].astype(int) - right[:, 0]).clip(max=_FARTHEST_LENGTHS)
     codes = np.array([np.abs(_CODES[a] - _CODES[b]).mean() for a, b in zip(left[:, 1:], right[:, 1:])])
     return 1 - (1 - _LENGTH_SHARE) * codes / 3 - _LENGTH_SHARE * lengths / _FARTHEST_LENGTHS
 
 
-def digests(text: Column) -> Column:
-    """Digest of a text column; null counts as the empty text."""
-    @F.arrow_udf(StringType())
-    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(map(digest, text_bytes(texts)), pa.string())
-
-    return of(text)
-
+def compared(text: Column, *others: Column) -> Column:
+    """Digests of several text columns, and the likeness of the first to each of the others.
 
-def likenesses(first: Column, second: Column) -> Column:
-    """Likeness of two digest columns."""
-    @F.arrow_udf(DoubleType())
-    def of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            yield pa.array(likeness(left.to_pylist(), right.to_pylist()) if len(left) else [],
-                           pa.float64())
-
-    return of(first, second)
+    Returns a structure of two arrays, ``digests`` (one for each column) and ``likenesses``
+    (one less).  Null counts as the empty text.  A text that also stands in the row before is
+    not digested again, so that comparing each row with the next one reads every text once.
+    """
+    @F.arrow_udf("struct<digests: array<string>, likenesses: array<double>>")
+    def of(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        known: dict[bytes, str] = {}
+        for columns in batches:
+            rows = []
+            for texts in zip(*(column.cast(pa.large_binary()) for column in columns)):
+                row = [value.as_py() or b"" for value in texts]
+                known = {value: known.get(value) or digest(value) for value in set(row)}
+                rows.append([known[value] for value in row])
+            first, *rest = zip(*rows) if rows else [()] * len(columns)
+            near = np.array([likeness(first, other) for other in rest]).T
+            yield pa.StructArray.from_arrays(
+                [pa.array(rows, pa.list_(pa.string())), pa.array(near.tolist(), pa.list_(pa.float64()))],
+                names=["digests", "likenesses"])
+
+    return of(text, *others)
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -80,26 +82,26 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     Documents are dealt to ranges of doc_id, several for each shuffle partition, and every
     range also gets the first document of the next one; no window spans the table.  Nulls
-    come last among ids and count as empty among texts.
+    come last among ids and count as empty among texts; equal ids are ordered by a hash of
+    their texts.  A single document is followed by itself.
     """
+    # Large ids may share a place; places only deal rows out, the ids themselves order them.
     place = -F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    finite = texts.select("place").where(F.col("place") < math.inf)
-    firsts = sorted(set(finite.approxQuantile(
+    firsts = sorted(set(texts.where(F.col("place") < math.inf).approxQuantile(
         "place", [k / ranges for k in range(ranges)], 0.1 / ranges))) or [math.inf]
-    firsts[0] = texts.agg(F.min("place")).first()[0]
-    if firsts[0] is None:
-        return texts.select("doc_id", "text", F.col("text").alias("next_text"))
+    least = texts.agg(F.min("place")).first()[0]
+    firsts[0] = math.inf if least is None else least
     cuts = [-math.inf, *firsts[1:], math.inf]
-    dealt = Bucketizer(splits=cuts, inputCol="place", outputCol="range").transform(texts)
-    before = F.when(F.col("range") == 0, F.lit(float(len(cuts) - 2))).otherwise(F.col("range") - 1)
-    copies = F.when(F.col("place").isin(firsts), F.array(
-        F.struct(F.col("range"), F.lit(False).alias("guest")),
-        F.struct(before.alias("range"), F.lit(True).alias("guest")))).otherwise(
-        F.array(F.struct(F.col("range"), F.lit(False).alias("guest"))))
-    rows = dealt.select("doc_id", "text", "place", F.explode(copies).alias("in"))
-    order = Window.partitionBy("in.range").orderBy("in.guest", "place", F.xxhash64("text"))
+    dealt = Bucketizer(splits=cuts, inputCol="place", outputCol="range").transform(texts) \
+        if len(firsts) > 1 else texts.withColumn("range", F.lit(0.0))
+    before = F.when(F.col("range") == 0, F.lit(float(len(firsts) - 1))).otherwise(F.col("range") - 1)
+    own = F.struct(F.col("range"), F.lit(False).alias("guest"))
+    guest = F.struct(before.alias("range"), F.lit(True).alias("guest"))
+    copies = F.when(F.col("place").isin(firsts), F.array(own, guest)).otherwise(F.array(own))
+    rows = dealt.select("doc_id", "text", F.explode(copies).alias("in"))
+    order = Window.partitionBy("in.range").orderBy("in.guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     return rows.withColumn("next_text", F.lead("text").over(order)).where(~F.col("in.guest")).select(
         "doc_id", "text", "next_text")
 
@@ -116,9 +118,8 @@ def compared_with_edits(docs: DataFrame) -> DataFrame:
                       F.substring("next_text", F.lit(1), cut))
     marked = rows.withColumn("edited", edited).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("fingerprint"), digests(F.col("edited")).alias("edited_fingerprint"),
-        digests(F.col("next_text")).alias("next_fingerprint"))
+        compared(F.col("text"), F.col("edited"), F.col("next_text")).alias("of"))
     return marked.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likenesses(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likenesses(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", F.col("of.digests")[0].alias("fingerprint"),
+        F.col("of.digests")[1].alias("edited_fingerprint"), F.col("of.likenesses")[0].alias("near_edited"),
+        F.col("of.likenesses")[1].alias("near_next"))

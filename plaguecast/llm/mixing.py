@@ -15,7 +15,7 @@ from operator import mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,7 @@ class Topics:
 def fit_topics(docs: DataFrame, topics: int = 4) -> Topics | None:
     """Centres of ``topics`` groups of all texts; None without texts.
 
-    Fewer different texts than topics give as many topics as texts.
+    Texts that cannot be told apart, or fewer texts than topics, give fewer groups.
     """
     texts = docs.where("text IS NOT NULL").select("text", F.col("lang").cast("string").alias("lang"))
     space = fit_triplet_space(texts, _DIMENSIONS)
@@ -84,7 +84,7 @@ def fit_topics(docs: DataFrame, topics: int = 4) -> Topics | None:
                 yield _placed(langs, _unit(rows - np.array([shared_means.value[x] for x in langs.to_pylist()])))
 
     centred = stored(placed.mapInArrow(centre, _PLACED), "centred-places")
-    groups = KMeans(k=topics, maxIter=25, seed=7, featuresCol="place").fit(
+    groups = BisectingKMeans(k=topics, maxIter=25, seed=7, featuresCol="place").fit(
         centred.select(array_to_vector("place").alias("place")))
     return Topics(space, means, np.array(groups.clusterCenters(), dtype=np.float32))
 

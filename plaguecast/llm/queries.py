@@ -43,7 +43,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Encode and decode ``text``; return doc_id, n_tokens, ids_sha256 and decoded_sha256."""
-    tokens = bpe.decoded(spark, bpe.encoded(spark, docs, tokenizer_path()), tokenizer_path())
+    tokens = bpe.round_trip(spark, docs, tokenizer_path())
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"),
