@@ -14,31 +14,41 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from plaguecast.llm.arrays import text_bytes, words
 
 _TRIPLETS = 2048
+TOPIC_TERMS = 512  # hashed triplets of spaces that are fitted on a whole corpus
 _SIGNS = 7
 TERMS = _TRIPLETS + _SIGNS
 _AT_ONCE = 1 << 20
-_ROWS_AT_ONCE = 1000
+_ROWS_AT_ONCE = 500
 _SIGN_WEIGHT = 3.0
+_BLOCKS = 16  # of the products of terms
+_ADDED_AT_ONCE = 512  # tasks
+_SUMS = pa.schema({"part": pa.int32(), "block": pa.int32(), "size": pa.int64(), "seen": pa.binary(),
+                   "products": pa.binary()})
 _BYTES = np.arange(256)
 _CAPITAL = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 _MARK = (_BYTES > 0x20) & (_BYTES < 0x80) & ~_CAPITAL & ((_BYTES < 0x61) | (_BYTES > 0x7A))
 
 
-def triplets(text: bytes) -> np.ndarray:
-    """Damped counts of the hashed byte triplets of one text, as a unit vector."""
+def triplets(text: bytes, terms: int = _TRIPLETS) -> np.ndarray:
+    """Damped counts of the byte triplets of one text, hashed to a power of two of terms.
+
+    The counts form a unit vector.
+    """
     data = np.frombuffer(text, dtype=np.uint8)
-    counts = np.zeros(_TRIPLETS, dtype=np.float32)
+    unused = np.uint32(33 - terms.bit_length())
+    counts = np.zeros(terms, dtype=np.float32)
     for start in range(0, len(data) - 2, _AT_ONCE):
         part = data[start:start + _AT_ONCE + 2].astype(np.uint32)
         codes = part[:-2] << np.uint32(16) | part[1:-1] << np.uint32(8) | part[2:]
         hashes = codes * np.uint32(0x9E3779B1)
         hashes = (hashes ^ hashes >> np.uint32(15)) * np.uint32(0x85EBCA77)
-        counts += np.bincount((hashes >> np.uint32(21)).astype(np.intp), minlength=_TRIPLETS)
+        counts += np.bincount((hashes >> unused).astype(np.intp), minlength=terms)
     np.log1p(counts, out=counts)
     return counts / max(math.sqrt(counts @ counts), 1e-9)
 
@@ -89,44 +99,48 @@ def _leading(weights: np.ndarray, products: np.ndarray, dimensions: int) -> Late
 
 
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each triplet term: texts, texts with the term, and its products with all terms."""
-    size, seen = 0, np.zeros(_TRIPLETS, dtype=np.int64)
-    products = np.zeros((_TRIPLETS, _TRIPLETS), dtype=np.float32)
+    """Sums over a task's texts: their number, those with each term, and products of terms.
+
+    The products leave the task in blocks of terms.
+    """
+    size, seen = 0, np.zeros(TOPIC_TERMS, dtype=np.int64)
+    products = np.zeros((TOPIC_TERMS, TOPIC_TERMS))
     for batch in batches:
         texts = text_bytes(batch.column("text"))
         for first in range(0, len(texts), _ROWS_AT_ONCE):
-            rows = np.array([triplets(text) for text in texts[first:first + _ROWS_AT_ONCE]])
+            rows = np.array([triplets(text, TOPIC_TERMS) for text in texts[first:first + _ROWS_AT_ONCE]])
             size, seen = size + len(rows), seen + (rows > 0).sum(axis=0)
             products += rows.T @ rows
     if size:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(_TRIPLETS), pa.int32()), pa.array(np.full(_TRIPLETS, size), pa.int64()),
-             pa.array(seen, pa.int64()), pa.array([row.tobytes() for row in products], pa.binary())],
-            names=["term", "size", "seen", "products"])
+        part = TaskContext.get().partitionId() // _ADDED_AT_ONCE
+        yield pa.RecordBatch.from_pylist(
+            [{"part": part, "block": k, "size": size, "seen": seen.tobytes(), "products": block.tobytes()}
+             for k, block in enumerate(np.split(products, _BLOCKS))], _SUMS)
 
 
 def _summed(group: pa.Table) -> pa.Table:
-    total = np.sum([np.frombuffer(row.as_py(), dtype=np.float32) for row in group["products"]],
-                   axis=0, dtype=np.float64)
-    return pa.table({"term": group["term"][:1], "size": [pc.sum(group["size"]).as_py()],
-                     "seen": [pc.sum(group["seen"]).as_py()], "products": pa.array([total.tobytes()], pa.binary())})
+    """The sum of one block of products over several tasks."""
+    seen = sum(np.frombuffer(row.as_py(), dtype=np.int64) for row in group["seen"])
+    products = sum(np.frombuffer(row.as_py()) for row in group["products"])
+    return pa.Table.from_pylist([{"part": 0, "block": group["block"][0].as_py(), "size": pc.sum(group["size"]).as_py(),
+                                  "seen": seen.tobytes(), "products": products.tobytes()}], _SUMS)
 
 
 def fit_triplet_space(docs: DataFrame, dimensions: int) -> LatentSpace | None:
     """The space of the triplets of all texts in column ``text``; None without texts.
 
     Term rarity and the products of terms are added up over the whole table.  Each task sends
-    16 MB of sums however much it reads, so there are only as many tasks as run at once.
+    2 MB of sums; they are added in two steps, so that no group grows with the table.
     """
-    schema = "term int, size long, seen long, products binary"
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    sums = docs.select("text").coalesce(tasks).mapInArrow(_products, schema).groupBy("term").applyInArrow(
-        _summed, schema).collect()
-    if not sums:
+    schema = "part int, block int, size long, seen binary, products binary"
+    sums = docs.select("text").mapInArrow(_products, schema)
+    for keys in (["part", "block"], ["block"]):
+        sums = sums.groupBy(*keys).applyInArrow(_summed, schema)
+    blocks = sorted(sums.collect(), key=lambda row: row.block)
+    if not blocks:
         return None
-    sums.sort(key=lambda row: row.term)
-    weights = _rarity(sums[0].size, np.array([row.seen for row in sums]))
-    products = np.array([np.frombuffer(row.products, dtype=np.float64) for row in sums])
+    weights = _rarity(blocks[0].size, np.frombuffer(blocks[0].seen, dtype=np.int64))
+    products = np.concatenate([np.frombuffer(row.products) for row in blocks]).reshape(TOPIC_TERMS, -1)
     return _leading(weights, products * np.outer(weights, weights), dimensions)
 
 

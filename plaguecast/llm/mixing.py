@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from plaguecast.llm.arrays import text_bytes
-from plaguecast.llm.latent import LatentSpace, fit_triplet_space, triplets
+from plaguecast.llm.latent import TOPIC_TERMS, LatentSpace, fit_triplet_space, triplets
 from plaguecast.llm.storage import stored
 
 _OTHER = "(other)"  # values without a target of their own, and nulls
@@ -48,7 +48,7 @@ class Topics:
         """Nearest centre of each text."""
         if not texts:
             return np.zeros(0, dtype=np.int32)
-        places = self.space.place(np.array([triplets(text) for text in texts]))
+        places = self.space.place(np.array([triplets(text, TOPIC_TERMS) for text in texts]))
         none = np.zeros(places.shape[1], dtype=np.float32)
         places = _unit(places - np.array([self.means.get(lang, none) for lang in langs]))
         return np.argmax(places @ self.centres.T - (self.centres ** 2).sum(axis=1) / 2, axis=1).astype(np.int32)
@@ -68,7 +68,7 @@ def fit_topics(docs: DataFrame, topics: int = 4) -> Topics | None:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = np.array([triplets(text) for text in text_bytes(batch.column("text"))])
+                rows = np.array([triplets(text, TOPIC_TERMS) for text in text_bytes(batch.column("text"))])
                 yield _placed(batch.column("lang"), shared.value.place(rows))
 
     placed = stored(texts.mapInArrow(place, _PLACED), "text-places")
