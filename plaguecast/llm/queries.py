@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaguecast.llm import bpe, digests, exact_copies, language_model, mixing, near_copies, quality, repeats, sharding, toxicity
+from plaguecast.llm import (bpe, digests, exact_copies, language_model, mixing, near_copies, near_vectors, quality, repeats,
+                            sharding, token_alignment, toxicity)
 
 SHARDS = 8
 GOOD_ENOUGH = 0.3
@@ -50,6 +51,17 @@ def encoding_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
                          F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def aligned_tokenizations(spark: SparkSession, root: str) -> DataFrame:
+    """Overlaps of a byte-level tokenizer's tokens with a sentence-piece model's, per document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.aligned_documents(documents(spark, root), tokenizer_path(), pieces)
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of vectors whose cosine is 0.9 or more."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"), 0.9)
+
+
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document in one of eight shards, and its shard if there were nine."""
     tree = sharding.tree(SHARDS)
