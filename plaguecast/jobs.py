@@ -111,6 +111,31 @@ def shape_features(spark: SparkSession, root: str) -> DataFrame:
                                    slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
+# ------------------------------------------------------------ infestation in space
+
+def neighbour_infestation_features(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier infestation of the lots within two kilometres of each spine lot-year."""
+    from plaguecast.plans.spatial import neighbour_infestation_features as neighbours
+    samples = _samples(spark, root)
+    return neighbours(spine_plan.label_spine(samples), spine_plan.yearly_outcomes(samples),
+                      slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
+
+
+def infestation_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Each year's infested lots with the zone of close infested lots that they belong to."""
+    from plaguecast.plans.spatial import infestation_zones as zones
+    return zones(spine_plan.yearly_outcomes(_samples(spark, root)),
+                 slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
+
+
+def locate_field_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The mapped lot in which each field sample was taken, beside its stated lot key."""
+    from plaguecast.plans.spatial import locate_samples
+    return locate_samples(_samples(spark, root), read_table(spark, root, "lot_shapes"))
+
+
+# ------------------------------------------------------------ the training dataset
+
 def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The full 89-column point-in-time training dataset."""
     return build_training_dataset(inputs_from_tables(spark, root))

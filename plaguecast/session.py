@@ -148,3 +148,13 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df, label: str):
+    """Write ``df`` as a table under the shared folder and read it back.
+
+    As :func:`materialize`, but the planner then knows the table's true size.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

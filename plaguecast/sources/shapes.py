@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaguecast import recipe
@@ -19,13 +19,16 @@ TEXT_COLUMNS = ("mill_code", "mill_name", "environmental_lot_key", "productivity
 KEY = ("shape_year", "environmental_lot_key")
 
 
+def keyable(lot_key: Column) -> Column:
+    """Whether a shape row names a lot."""
+    return lot_key.isNotNull() & ~lot_key.isin("", *recipe.UNKEYABLE_LOT_KEYS)
+
+
 def slim_snapshot(shapes: DataFrame) -> DataFrame:
     """Project the 13 slim columns, turn empty text into NULL and drop unkeyable rows."""
     cols = [F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
             if c in TEXT_COLUMNS else F.col(c) for c in SLIM_COLUMNS]
-    slim = shapes.select(*cols)
-    key = F.col("environmental_lot_key")
-    return slim.where(key.isNotNull() & ~key.isin(*recipe.UNKEYABLE_LOT_KEYS))
+    return shapes.select(*cols).where(keyable(F.col("environmental_lot_key")))
 
 
 def snapshot_violations(slim: DataFrame) -> DataFrame:
