@@ -141,15 +141,20 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     return build_training_dataset(inputs_from_tables(spark, root))
 
 
-def _dataset_manifest(spark: SparkSession, root: str) -> dict:
-    """Manifest of the written training dataset; built first if these sources have none yet."""
+def _dataset_folder(spark: SparkSession, root: str) -> str:
+    """The folder of all versions of the dataset that is built from these source files."""
     import hashlib
     import json
-    from plaguecast.plans.dataset import build_and_write_dataset, build_identity
+    from plaguecast.plans.dataset import build_identity
     from plaguecast.session import shared_dir
     identity = json.dumps([root, build_identity(spark, root)], sort_keys=True)
-    folder = hashlib.sha256(identity.encode()).hexdigest()[:16]
-    return build_and_write_dataset(spark, root, f"{shared_dir(spark)}/datasets/{folder}")
+    return f"{shared_dir(spark)}/datasets/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def _dataset_manifest(spark: SparkSession, root: str) -> dict:
+    """Manifest of the written training dataset; built first if these sources have none yet."""
+    from plaguecast.plans.dataset import build_and_write_dataset
+    return build_and_write_dataset(spark, root, _dataset_folder(spark, root))
 
 
 def _stored_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +170,21 @@ def training_dataset_keys(spark: SparkSession, root: str) -> DataFrame:
         "target_status")
 
 
+def refresh_training_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Append the delivery's accepted samples, write the next dataset version and list its changes.
+
+    The accepted samples and the ingestion's progress are kept beside the dataset, so that a
+    rerun after a stop continues where it was.
+    """
+    from plaguecast.plans.refresh import dataset_changes, write_refreshed_dataset
+    from plaguecast.sources.datasets import read_dataset
+    folder = _dataset_folder(spark, root)
+    before = _dataset_manifest(spark, root)
+    delivered = _accepted_samples(spark, root, f"{folder}/delivery")
+    after = write_refreshed_dataset(spark, before, inputs_from_tables(spark, root), delivered, folder)
+    return dataset_changes(read_dataset(spark, before["path"]), read_dataset(spark, after["path"]))
+
+
 # ------------------------------------------------------------ constraints, audit and profiles
 
 def check_sample_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -605,19 +625,23 @@ def score_with_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming
 
-def stream_field_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the delivery accepted by the streaming ingestion (run to completion)."""
-    from pyspark.sql import functions as F
-    from plaguecast.session import new_work_path
+def _accepted_samples(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Typed samples that the streaming ingestion accepts from the delivery, kept under ``work``."""
     from plaguecast.sources.tables import table_path
     from plaguecast.streaming.field_samples import accepted_rows, run_ingestion
     loaded = _samples(spark, root)
     batch_schema = read_table(spark, root, "pest_sample_batch").schema
-    work = new_work_path(spark, "sample-stream")
     query = run_ingestion(spark, table_path(root, "pest_sample_batch"), batch_schema, loaded,
                           f"{work}/samples", f"{work}/quarantine", f"{work}/checkpoint")
     query.awaitTermination()
-    return accepted_rows(spark, f"{work}/samples", loaded.schema).select(
+    return accepted_rows(spark, f"{work}/samples", loaded.schema)
+
+
+def stream_field_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the delivery accepted by the streaming ingestion (run to completion)."""
+    from pyspark.sql import functions as F
+    from plaguecast.session import new_work_path
+    return _accepted_samples(spark, root, new_work_path(spark, "sample-stream")).select(
         F.trim("record_id").alias("record_id"), "source_file", "source_sheet",
         F.col("source_row").cast("int").alias("source_row"))
 
