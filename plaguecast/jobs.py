@@ -675,13 +675,26 @@ def training_diagnostics_stage(spark: SparkSession, root: str) -> DataFrame:
                              new_work_path(spark, "diagnostics"))
 
 
-def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
-    """Run the baseline stage; returns out-of-fold and evaluation metric rows."""
-    from plaguecast.plans.stages import baseline_stage
+def _trained(spark: SparkSession, root: str, settings, label: str):
+    from plaguecast.plans.stages import train
     from plaguecast.session import new_work_path, shared_dir
-    return baseline_stage(spark, _stored_dataset(spark, root), _settings(),
-                          new_work_path(spark, "baseline"),
-                          registry=f"{shared_dir(spark)}/model-registry")
+    return train(spark, _stored_dataset(spark, root), settings, new_work_path(spark, label),
+                 registry=f"{shared_dir(spark)}/model-registry")
+
+
+def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train with the standard settings; returns out-of-fold and evaluation metric rows."""
+    return _trained(spark, root, _settings(), "baseline").metrics
+
+
+def train_calibrated_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train for the recall goal: isotonic calibration, and the threshold that keeps a recall of
+    0.85 on the last validation period; returns every validation and evaluation row scored."""
+    from dataclasses import replace
+    settings = replace(_settings(), calibration_method="isotonic", threshold_strategy="recall_constraint")
+    return _trained(spark, root, settings, "calibrated").predictions.select(
+        "record_id", "target_rainy_year", "actual_target", "postprocessing_role", "predicted_probability_raw",
+        "predicted_probability", "predicted_class")
 
 
 def search_hyperparameters(spark: SparkSession, root: str) -> DataFrame:
@@ -698,30 +711,29 @@ def tune_and_train_model(spark: SparkSession, root: str) -> DataFrame:
                         new_work_path(spark, "search"))
 
 
+def _evaluation_rows(ds: DataFrame) -> DataFrame:
+    from plaguecast.plans.training_data import period_text
+    settings = _settings()
+    return ds.where(period_text(settings).isin(*settings.evaluation_periods))
+
+
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute SHAP value per feature of the final model, on a seeded sample of at
     most 1,000 evaluation rows, in descending order."""
-    from pyspark.ml import PipelineModel
-    from plaguecast.plans.explain import load_trees, mean_abs_shap, seeded_sample
-    from plaguecast.plans.learn import load_bundle
-    from plaguecast.plans.training_data import period_text
-    from plaguecast.session import new_work_path
-    settings = _settings()
+    from plaguecast.plans.explain import bundle_importance
     ds, path = _final_model(spark, root)
-    pipeline, meta = load_bundle(spark, path)
-    trees = load_trees(spark, pipeline.stages[-1], new_work_path(spark, "shap-model"))
-    evaluation = ds.where(period_text(settings).isin(*settings.evaluation_periods))
-    sample = seeded_sample(evaluation, settings.id_column, settings.shap_rows, settings.seed)
-    inputs = PipelineModel(pipeline.stages[:-1]).transform(sample)
-    return mean_abs_shap(spark, inputs, trees, meta["model_inputs"])
+    return bundle_importance(spark, path, _evaluation_rows(ds), _settings())
 
 
 def lot_alerts_by_mill(spark: SparkSession, root: str) -> DataFrame:
-    """The January alert report: per mill and target year, lots scored by the saved model,
-    alerts raised at its threshold, and the mean calibrated infestation probability."""
+    """The January alert report: per mill and evaluation year, lots scored by the saved model,
+    alerts raised at its threshold, and the mean calibrated infestation probability.
+
+    Years that the model was fitted on are left out, as their scores flatter it."""
     from plaguecast.plans.learn import alert_report, score_with_bundle as score
     ds, path = _final_model(spark, root)
-    return alert_report(score(spark, path, ds), ds)
+    rows = _evaluation_rows(ds)
+    return alert_report(score(spark, path, rows), rows)
 
 
 def score_next_season(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,8 @@ def classification_metrics(scores: DataFrame, group_cols: Sequence[str] = (),
     g = list(group_cols)
     cum = cumulative_counts(score_counts(scores, g, score, label), g, score)
     s = F.col(score)
-    pos, neg = F.col("pos"), F.col("neg")
+    # As doubles: products of counts outgrow integers when billions of rows share a score.
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     tp_ge = F.col("total_pos") - F.col("pos_below")
     fp_ge = F.col("total_neg") - F.col("neg_below")
     at = s >= F.lit(threshold)
@@ -61,8 +62,8 @@ def classification_metrics(scores: DataFrame, group_cols: Sequence[str] = (),
         F.sum(F.when(pos > 0, pos * tp_ge / (tp_ge + fp_ge))).alias("_ap_sum"),
         F.sum(pos * (F.col("neg_below") + 0.5 * neg)).alias("_auc_sum"),
         F.sum(pos * F.pow(1.0 - s, 2) + neg * F.pow(s, 2)).alias("_sq_sum"),
-        F.coalesce(F.sum(F.when(at, pos)), F.lit(0)).alias("_tp"),
-        F.coalesce(F.sum(F.when(at, neg)), F.lit(0)).alias("_fp"))
+        F.coalesce(F.sum(F.when(at, F.col("pos"))), F.lit(0)).alias("_tp"),
+        F.coalesce(F.sum(F.when(at, F.col("neg"))), F.lit(0)).alias("_fp"))
     P, N = F.col("_P"), F.col("_N")
     rows = P + N
     both = (P > 0) & (N > 0)

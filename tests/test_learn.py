@@ -1,14 +1,17 @@
 """Learning on a made-up dataset with a planted signal (small boosters keep tests fast)."""
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from plaguecast import jobs
 from plaguecast.plans.learn import (BoosterParams, best_round, cross_validated_predictions,
                                     fit_and_score_final, fit_model, predict, save_bundle,
                                     score_with_bundle, truncated)
 from plaguecast.plans.metrics import classification_metrics
+from plaguecast.plans.stages import train
 from plaguecast.plans.training_data import resolve_roles
 from plaguecast.recipe import RunSettings
 
@@ -117,3 +120,37 @@ def test_search_trials_are_seeded_and_in_range(spark, planted, monkeypatch):
     best = best_trial(trials)
     top = max(rows, key=lambda r: (r["objective"], -r["trial"]))
     assert best.num_trees == top["num_trees"]
+
+
+def test_a_calibrated_run_writes_all_it_names(spark, planted, tmp_path):
+    settings = RunSettings(**{**SETTINGS.__dict__, "calibration_method": "isotonic", "shap_rows": 50,
+                              "threshold_strategy": "recall_constraint"})
+    run = train(spark, planted, settings, str(tmp_path / "run"), PARAMS)
+    rows = {row.record_id: row for row in run.predictions.collect()}
+    periods = {row.record_id: row.target_rainy_year for row in planted.where("target_rainy_year > 2016").collect()}
+    assert {key: row.target_rainy_year for key, row in rows.items()} == periods
+    roles = {(row.target_rainy_year, row.postprocessing_role) for row in rows.values()}
+    assert roles == {(2017, "calibration_fit"), (2018, "calibration_fit"), (2019, "threshold_selection"), (2020, "evaluation")}
+    ordered = sorted(rows.values(), key=lambda row: row.predicted_probability_raw)
+    assert all(a.predicted_probability <= b.predicted_probability for a, b in zip(ordered, ordered[1:]))
+    chosen = json.loads((tmp_path / "run/postprocessing.json").read_text())
+    assert all(row.predicted_class == (row.predicted_probability >= chosen["threshold"]) for row in ordered)
+    positives = [row for row in ordered if row.target_rainy_year == 2019 and row.actual_target]
+    assert sum(row.predicted_class for row in positives) >= 0.85 * len(positives)
+    for row in score_with_bundle(spark, run.bundle, planted.where("target_rainy_year = 2020")).collect():
+        assert math.isclose(row.predicted_probability, rows[row.record_id].predicted_probability, abs_tol=1e-12)
+    split = json.loads((tmp_path / "run/split.json").read_text())
+    assert split == {"train_rows": {str(year): 200 for year in range(2016, 2020)}, "evaluation_rows": {"2020": 200}}
+    reports = {name: spark.read.csv(str(tmp_path / "run" / name), header=True).count()
+               for name in ("fold_metrics", "fold_summary", "evaluation_metrics", "shap_importance")}
+    assert reports["fold_metrics"] == 3 and reports["evaluation_metrics"] == 1
+    assert reports["fold_summary"] > 3 and reports["shap_importance"] == 3
+    assert spark.read.parquet(str(tmp_path / "run/threshold_sweep")).count() > 90
+    assert run.metrics.where("scope = 'evaluation'").first().roc_auc > 0.8
+
+
+def test_accuracy_on_the_training_dataset(spark, small_root):
+    rows = jobs.train_baseline_model(spark, small_root).collect()
+    folds = [row.roc_auc for row in rows if row.scope == "oof" and row.roc_auc is not None]
+    assert sum(folds) / len(folds) >= 0.56
+    assert [row.roc_auc >= 0.58 for row in rows if row.scope == "evaluation"] == [True]
