@@ -86,6 +86,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in column.cast(kind).to_pylist()]
 
 
+def in_parts(batches: Iterator[pa.Array | tuple[pa.Array, ...]], rows: int = 500) -> Iterator[pa.Array | tuple[pa.Array, ...]]:
+    """Cut columns, or tuples of columns, into parts of a few rows, so that little is held at once."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        for start in range(0, len(columns[0]), rows):
+            part = tuple(column.slice(start, rows) for column in columns)
+            yield part if isinstance(batch, tuple) else part[0]
+
+
 def blocks(batches: Iterator[pa.RecordBatch], limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a block hold about ``limit`` bytes, or one long text."""
     for batch in batches:

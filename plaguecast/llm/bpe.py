@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaguecast.llm.arrays import in_parts
 
 _BLANK = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A blank and the run of other characters behind it, or blanks alone.  The pieces that may
@@ -32,7 +33,7 @@ _CHUNKS = re.compile(rf" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
 #: The split pattern of byte-level tokenizers, within a chunk.
 _PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_BLANK}\p{{L}}\p{{N}}]+|[{_BLANK}]+")
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 _DECODED_AT_ONCE = 1 << 16
 
 
@@ -207,7 +208,7 @@ def round_trip(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str =
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition.value)
-        for texts in batches:
+        for texts in in_parts(batches):
             rows = [codec.encode(value.as_py() or "") for value in texts]
             yield pa.StructArray.from_arrays(
                 [_lists(rows), pa.array(map(codec.decode, rows), pa.string())], names=["ids", "text"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from plaguecast.llm.arrays import text_bytes
+from plaguecast.llm.arrays import in_parts, text_bytes
 from plaguecast.llm.storage import numbered, stored
 
 _PRIME = (1 << 31) - 1
@@ -61,7 +61,7 @@ def fingerprint(text: bytes) -> int:
 
 @F.arrow_udf(LongType())
 def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
+    for texts in in_parts(batches):
         yield pa.array(map(fingerprint, text_bytes(texts)), pa.int64())
 
 

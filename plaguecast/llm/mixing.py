@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from plaguecast.llm.arrays import text_bytes
+from plaguecast.llm.arrays import in_parts, text_bytes
 from plaguecast.llm.latent import TOPIC_TERMS, LatentSpace, fit_triplet_space, triplets
 from plaguecast.llm.storage import stored
 
@@ -106,7 +106,7 @@ def topic(docs: DataFrame, topics: Topics | None) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(topics)
 
     def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, langs in batches:
+        for texts, langs in in_parts(batches):
             yield pa.array(shared.value.of(text_bytes(texts), langs.to_pylist()), pa.int32())
 
     return F.arrow_udf(nearest, IntegerType())(F.col("text"), F.col("lang").cast("string"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from plaguecast.llm.arrays import text_bytes
+from plaguecast.llm.arrays import in_parts, text_bytes
 from plaguecast.operators.components import components
 from plaguecast.llm.storage import stored
 
@@ -54,7 +54,7 @@ def simhashes(text: Column, shingle: int) -> Column:
     """SimHash of a text column; null counts as the empty text."""
     @F.arrow_udf(LongType())
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pa.array([simhash(t, shingle) for t in text_bytes(texts)], pa.int64())
 
     return fingerprints(text)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from plaguecast.llm.arrays import text_bytes
+from plaguecast.llm.arrays import in_parts, text_bytes
 from plaguecast.llm.latent import TERMS, LatentSpace, fit_space, terms
 from plaguecast.llm.samples import drawn
 
@@ -85,7 +85,7 @@ def quality_scores(docs: DataFrame, voters: Voters | None) -> Column:
 
     @F.arrow_udf(DoubleType())
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pa.array(shared.value.scores(text_bytes(texts)).astype(np.float64), pa.float64())
 
     return score(F.col("text"))
