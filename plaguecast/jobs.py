@@ -25,6 +25,13 @@ def _spine(spark: SparkSession, root: str) -> DataFrame:
     return spine_plan.label_spine(_samples(spark, root))
 
 
+def _table_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The folder under the shared one where jobs over ``root`` keep a table between runs."""
+    import hashlib
+    from plaguecast.session import shared_dir
+    return f"{shared_dir(spark)}/tables/{hashlib.sha256(root.encode()).hexdigest()[:16]}/{name}"
+
+
 # ------------------------------------------------------------ label spine and history
 
 def label_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -96,10 +103,10 @@ def load_shape_snapshots(spark: SparkSession, root: str) -> DataFrame:
     A key or not-null violation raises and writes nothing.
     """
     import json
-    from plaguecast.session import new_work_path, write_text
+    from plaguecast.session import write_text
     from plaguecast.sources.publish import read_current
     from plaguecast.sources.shapes import replace_snapshot_table
-    work = new_work_path(spark, "shape-snapshots")
+    work = _table_folder(spark, root, "shape-snapshots")
     report = replace_snapshot_table(spark, read_table(spark, root, "lot_shapes"), f"{work}/table")
     write_text(spark, f"{work}/report.json", json.dumps(report))
     return read_current(spark, f"{work}/table")
@@ -281,14 +288,19 @@ def load_field_samples(spark: SparkSession, root: str) -> DataFrame:
     """Append the delivered batch whole, or not at all; return its violations.
 
     The source tables stay as they are: an accepted batch becomes a new part of the sample
-    table under the shared folder, with a report on the table's size beside it.
+    table under the shared folder, with a report on the table's size beside it.  Later
+    deliveries are checked against the parts as well.
     """
     import json
-    from plaguecast.session import new_work_path, write_text
+    from plaguecast.session import path_exists, write_text
     from plaguecast.sources.field_samples import VIOLATION_COLUMNS, load_batch
-    work = new_work_path(spark, "sample-load")
+    from plaguecast.sources.publish import read_appended
+    work = _table_folder(spark, root, "loaded-samples")
+    loaded = _samples(spark, root)
+    if path_exists(spark, f"{work}/samples"):
+        loaded = loaded.unionByName(read_appended(spark, f"{work}/samples", loaded.schema))
     violations, report = load_batch(spark, read_table(spark, root, "pest_sample_batch"),
-                                    f"{work}/samples", _samples(spark, root))
+                                    f"{work}/samples", loaded)
     if violations is not None:
         return violations
     write_text(spark, f"{work}/report.json", json.dumps(report))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plaguecast.session import is_directory, path_exists, rename_path
+from plaguecast.session import is_directory, materialize, path_exists, rename_path
 from plaguecast.sources.field_samples import (INTEGER_PATTERN, _missing, typed_batch,
                                               typed_columns)
 
@@ -40,11 +40,13 @@ def _key_columns(df: DataFrame) -> DataFrame:
                                    srow.try_cast("int").cast("string"))))
 
 
-def _taken_keys(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rid = loaded.select(F.lower(F.trim(F.col("record_id"))).alias("_rid")).distinct()
-    src = loaded.select(F.concat_ws("\u0001", "source_file", "source_sheet",
-                                    F.col("source_row").cast("string")).alias("_src")).distinct()
-    return rid, src
+def _taken_keys(loaded: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys of ``asked`` that are already in ``loaded``: only matching keys leave its scan."""
+    keys = loaded.select(
+        F.lower(F.trim(F.col("record_id"))).alias("_rid"),
+        F.concat_ws("\u0001", "source_file", "source_sheet", F.col("source_row").cast("string")).alias("_src"))
+    return tuple(keys.select(name).join(asked.select(name).distinct(), name, "left_semi").distinct()
+                 for name in ("_rid", "_src"))
 
 
 def resolve_arrivals(candidates: DataFrame) -> DataFrame:
@@ -54,26 +56,15 @@ def resolve_arrivals(candidates: DataFrame) -> DataFrame:
     Every round accepts at least the earliest remaining row, so the loop ends; the number
     of rounds is the length of the longest chain of rows linked by shared keys.
     """
-    accepted = None
-    remaining = candidates
-    while True:
+    accepted, remaining = candidates.limit(0), materialize(candidates)
+    while not remaining.isEmpty():
         first_rid = remaining.groupBy("_rid").agg(F.min(ORDER).alias("_r1"))
         first_src = remaining.groupBy("_src").agg(F.min(ORDER).alias("_s1"))
-        ranked = remaining.join(first_rid, "_rid").join(first_src, "_src")
-        winners = (ranked.where((F.col(ORDER) == F.col("_r1"))
-                                & (F.col(ORDER) == F.col("_s1")))
-                   .drop("_r1", "_s1").cache())
-        if winners.limit(1).count() == 0:
-            winners.unpersist()
-            break
-        accepted = winners if accepted is None else accepted.unionByName(winners)
-        remaining = (remaining
-                     .join(winners.select("_rid"), "_rid", "left_anti")
-                     .join(winners.select("_src"), "_src", "left_anti")).cache()
-        if remaining.limit(1).count() == 0:
-            break
-    if accepted is None:
-        return candidates.limit(0)
+        winners = materialize(remaining.join(first_rid, "_rid").join(first_src, "_src").where(
+            (F.col(ORDER) == F.col("_r1")) & (F.col(ORDER) == F.col("_s1"))).select(candidates.columns))
+        accepted = accepted.unionByName(winners)
+        remaining = materialize(remaining.join(winners.select("_rid"), "_rid", "left_anti")
+                                .join(winners.select("_src"), "_src", "left_anti"))
     return accepted
 
 
@@ -95,7 +86,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, schema:
     # Keys already loaded, or accepted by earlier batches (this batch's folder excluded).
     earlier = _accepted_so_far(spark, table_path, schema, exclude=target)
     taken_rid, taken_src = _taken_keys(loaded.unionByName(earlier) if earlier is not None
-                                       else loaded)
+                                       else loaded, valid)
     fresh = valid.join(taken_rid, "_rid", "left_anti").join(taken_src, "_src", "left_anti")
     accepted = resolve_arrivals(fresh)
     acc_ids = accepted.select(ORDER)

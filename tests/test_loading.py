@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from plaguecast import jobs
 from plaguecast.operators.constraints import ConstraintViolation
 from plaguecast.sources.field_samples import batch_violations, load_batch, view_counts
 from plaguecast.sources.publish import publish_append, read_appended
@@ -69,3 +70,15 @@ def test_delivery_values_must_be_written_as_their_type(spark, small_root):
     assert {"area_ha", "ninfas_tallo"} <= bad and not {"longitude", "latitude"} & bad
     with pytest.raises(ValueError, match="area_ha"):
         batch_violations(row.drop("area_ha"), loaded)
+
+
+def test_a_second_delivery_is_checked_against_the_first(spark, small_root, tmp_path):
+    loaded = read_table(spark, small_root, "pest_samples")
+    batch = read_table(spark, small_root, "pest_sample_batch")
+    bad = batch_violations(batch, loaded).select("record_id").distinct()
+    root = str(tmp_path / "tables")
+    loaded.write.parquet(f"{root}/pest_samples.parquet")
+    batch.join(bad, "record_id", "left_anti").write.parquet(f"{root}/pest_sample_batch.parquet")
+    assert jobs.load_field_samples(spark, root).isEmpty()
+    again = {row.problem for row in jobs.load_field_samples(spark, root).collect()}
+    assert again == {"duplicate_record_id", "duplicate_source_row"}
