@@ -19,14 +19,6 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(F.isnan(d) | (F.abs(d) == float("inf")), F.lit(None).cast("double")).otherwise(d)
 
 
-def is_missing_value(c: Column | str, dtype: str) -> Column:
-    """True for NULL, and for NaN in floating columns."""
-    c = F.col(c) if isinstance(c, str) else c
-    if dtype in ("double", "float"):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL (never an ANSI error)."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -35,12 +35,6 @@ def parse_iso_date(text: Column, min_date: str | None = recipe.PRODUCTION_MIN_DA
     return F.when(shaped >= F.lit(min_date).cast("date"), shaped)
 
 
-def january_cutoff(year: Column) -> Column:
-    """The last day of the target year's January on which a record still counts."""
-    month, day = recipe.PRODUCTION_CUTOFF_MONTH_DAY
-    return F.make_date(year, F.lit(month), F.lit(day))
-
-
 def crop_age_days(start: Column, year: Column, month: int) -> Column:
     """Days from the crop start to the first of ``month`` in ``year``."""
     return F.datediff(F.make_date(year, F.lit(month), F.lit(1)), start)

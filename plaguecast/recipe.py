@@ -11,7 +11,6 @@ EXCLUDED_SPINE_YEARS = (2021,)
 # Month bands of the season-assignment rule.
 CORE_RAINY_MONTHS = (5, 10)
 LATE_REVIEW_MONTHS = (11, 12)
-EARLY_REVIEW_MONTHS = (1, 4)
 RULE_CORE = "rainy_core_may_oct"
 RULE_LATE = "late_nov_dec_review"
 RULE_EARLY = "early_jan_apr_review"
