@@ -118,6 +118,12 @@ def shape_features(spark: SparkSession, root: str) -> DataFrame:
                                    slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
+def harvest_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Sugar lost to infestation per year and variety, from the harvest after each rainy season."""
+    from plaguecast.plans.harvest import harvest_losses as losses
+    return losses(_spine(spark, root), read_table(spark, root, "lot_production"))
+
+
 # ------------------------------------------------------------ infestation in space
 
 def neighbour_infestation_features(spark: SparkSession, root: str) -> DataFrame:

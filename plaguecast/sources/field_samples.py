@@ -102,6 +102,13 @@ def typed_columns(batch: DataFrame, schema: T.StructType) -> tuple[list[Column],
     return values, problems
 
 
+def value_problems(schema: T.StructType, problems: list[Column]) -> Column:
+    """The problems of one delivered row, each with its column."""
+    return F.array_compact(F.array(*[
+        F.when(p.isNotNull(), F.struct(F.lit(f.name).alias("column"), p.alias("problem")))
+        for f, p in zip(schema.fields, problems)]))
+
+
 def typed_batch(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """The delivery cast to the loaded table's schema; missing flags are false."""
     values, _ = typed_columns(batch, schema)
@@ -127,10 +134,7 @@ def batch_violations(batch: DataFrame, loaded: DataFrame) -> DataFrame:
     schema = loaded.schema
     _, problems = typed_columns(batch, schema)
     ident = [F.col(c).cast("string").alias(f"_raw_{c}") for c in VIOLATION_COLUMNS[:4]]
-    cells = F.array(*[F.when(p.isNotNull(), F.struct(F.lit(f.name).alias("column"),
-                                                      p.alias("problem")))
-                      for f, p in zip(schema.fields, problems)])
-    value_rows = (batch.select(*ident, F.explode(F.array_compact(cells)).alias("v"))
+    value_rows = (batch.select(*ident, F.explode(value_problems(schema, problems)).alias("v"))
                   .select(*[F.col(f"_raw_{c}").alias(c) for c in VIOLATION_COLUMNS[:4]],
                           F.col("v.column").alias("column"), F.col("v.problem").alias("problem")))
 
