@@ -157,16 +157,31 @@ def _null_pattern_classes(train: DataFrame, feats: list[str], id_col: str) -> li
     return list(classes.values())
 
 
+def _shared_row_sets(train: DataFrame, classes: list[list[str]]) -> dict[tuple[int, int], int]:
+    """Number the different sets of rows on which two null-pattern classes are both present.
+
+    Patterns are often nested (a lot without any history lacks every history feature), so
+    that many pairs of classes cover the same rows.  They are told apart by the distinct
+    patterns of the rows, in one small aggregate.
+    """
+    pairs = [(i, j) for i in range(len(classes)) for j in range(i, len(classes))]
+    present = F.array(*[F.col(members[0]).isNotNull() for members in classes])
+    patterns = train.select(present.alias("p")).distinct().select(
+        "p", F.xxhash64("p").cast("decimal(38,0)").alias("h"))
+    covered = patterns.agg(*[F.sum(F.when(F.col("p")[i] & F.col("p")[j], F.col("h"))) for i, j in pairs]).first()
+    numbers: dict[object, int] = {}
+    return {pair: numbers.setdefault(total, len(numbers)) for pair, total in zip(pairs, covered)}
+
+
 def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
     """Spearman correlation of every ordered pair of numeric features over the train rows
     where both are present (average ranks for ties, Pearson of the ranks).
 
     Pairwise-complete ranking would need one ranking per pair.  Features whose missing
-    rows coincide share their complete rows, so they are grouped into null-pattern
-    classes; each row is copied once per pair of classes it completes (a number fixed by
-    the schema, not the data), ranks are computed per (class pair, feature) from distinct
-    value counts, and one grouped aggregate yields every pair's rank sums.  Only those
-    sums — bounded by the number of feature pairs — reach the driver.
+    rows coincide form a null-pattern class, and pairs of classes that cover the same rows
+    share one ranking: a row is copied once per different set of rows it belongs to.  Ranks
+    come from distinct value counts, and one grouped aggregate yields every pair's rank
+    sums.  Only those sums — bounded by the number of feature pairs — reach the driver.
     """
     roles = resolve_roles(ds.schema, settings)
     feats = _numeric_features(ds, roles)
@@ -174,42 +189,42 @@ def spearman_matrix(ds: DataFrame, settings: RunSettings) -> DataFrame:
     train = train_rows(ds, settings).select(idc, *[finite_or_null(c).alias(c) for c in feats])
     classes = _null_pattern_classes(train, feats, idc)
     cls_of = {c: k for k, members in enumerate(classes) for c in members}
-    pairs = [(i, j) for i in range(len(classes)) for j in range(i, len(classes))]
+    set_of = _shared_row_sets(train, classes)
+    first_pair = {number: pair for pair, number in reversed(set_of.items())}
+    members_of = [sorted({k for pair, n in set_of.items() if n == number for k in pair}) for number in sorted(first_pair)]
     complete = [F.col(members[0]).isNotNull() for members in classes]
     copies = train.select(idc, *feats, F.explode(F.array_compact(F.array(*[
-        F.when(complete[i] & complete[j], F.lit(p)) for p, (i, j) in enumerate(pairs)])))
-        .alias("_pair"))
-    k1 = F.element_at(F.array(*[F.lit(i) for i, _ in pairs]), F.col("_pair") + 1)
-    k2 = F.element_at(F.array(*[F.lit(j) for _, j in pairs]), F.col("_pair") + 1)
-    long = (copies.select(idc, "_pair", F.explode(F.array(*[
+        F.when(complete[i] & complete[j], F.lit(number)) for number, (i, j) in first_pair.items()])))
+        .alias("_set"))
+    ranked_classes = F.element_at(F.array(*[F.array(*map(F.lit, ks)) for ks in members_of]), F.col("_set") + 1)
+    long = (copies.select(idc, "_set", ranked_classes.alias("_classes"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.lit(cls_of[c]).alias("cls"),
                  F.col(c).alias("value")) for c in feats])).alias("v"))
-        .where((F.col("v.cls") == k1) | (F.col("v.cls") == k2))
-        .select(idc, "_pair", "v.feature", "v.value"))
-    counts = long.groupBy("_pair", "feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    # Distinct values per (pair, feature); the running count gives each value's average rank.
-    ranks = running_totals(counts, ["_pair", "feature"], "value", ["_c"]).select(
-        "_pair", "feature", "value", (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("_rank"))
-    ranked = long.join(ranks, ["_pair", "feature", "value"])
-    wide = ranked.groupBy("_pair", idc).pivot("feature", feats).agg(F.first("_rank"))
-    levels = (ranks.groupBy("_pair").pivot("feature", feats).agg(F.count("value")))
+        .where(F.array_contains("_classes", F.col("v.cls")))
+        .select(idc, "_set", "v.feature", "v.value"))
+    counts = long.groupBy("_set", "feature", "value").agg(F.count(F.lit(1)).alias("_c"))
+    # Distinct values per (set, feature); the running count gives each value's average rank.
+    ranks = running_totals(counts, ["_set", "feature"], "value", ["_c"]).select(
+        "_set", "feature", "value", (F.col("_c_before") + (F.col("_c") + 1) / 2.0).alias("_rank"))
+    ranked = long.join(ranks, ["_set", "feature", "value"])
+    wide = ranked.groupBy("_set", idc).pivot("feature", feats).agg(F.first("_rank"))
+    levels = (ranks.groupBy("_set").pivot("feature", feats).agg(F.count("value")))
     stats = _rank_sums(wide, feats)
-    lev = {r["_pair"]: r.asDict() for r in levels.collect()}
+    lev = {r["_set"]: r.asDict() for r in levels.collect()}
     rows = []
     for a in feats:
         for b in feats:
-            ka, kb = sorted((cls_of[a], cls_of[b]))
-            p = pairs.index((ka, kb))
-            rows.append((a, b, _rank_corr(stats.get(p), lev.get(p), a, b)))
+            number = set_of[tuple(sorted((cls_of[a], cls_of[b])))]
+            rows.append((a, b, _rank_corr(stats.get(number), lev.get(number), a, b)))
     return ds.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, "
                                                  "spearman double")
 
 
 def _rank_sums(wide: DataFrame, feats: list[str]) -> dict[int, dict]:
-    """Per class pair: row count and the sums of ranks, squared ranks and rank products.
+    """Per set of rows: row count and the sums of ranks, squared ranks and rank products.
 
-    Each task turns its rows into one rank matrix per class pair and adds up ``R.T @ R``
-    with numpy; the partial sums (bounded by pairs x features^2) are then added by a
+    Each task turns its rows into one rank matrix per set and adds up ``R.T @ R``
+    with numpy; the partial sums (bounded by sets x features^2) are then added by a
     grouped aggregate.  Absent features hold NULL and contribute nothing.
     """
     d = len(feats)
@@ -217,26 +232,26 @@ def _rank_sums(wide: DataFrame, feats: list[str]) -> dict[int, dict]:
     def partial(batches):
         acc: dict[int, list] = {}
         for pdf in batches:
-            for pair, grp in pdf.groupby("_pair"):
+            for number, grp in pdf.groupby("_set"):
                 r = grp[feats].to_numpy(dtype=float)
                 r = np.nan_to_num(r, nan=0.0)
-                cur = acc.setdefault(int(pair), [0, np.zeros(d), np.zeros((d, d))])
+                cur = acc.setdefault(int(number), [0, np.zeros(d), np.zeros((d, d))])
                 cur[0] += len(grp)
                 cur[1] += r.sum(axis=0)
                 cur[2] += r.T @ r
-        for pair, (n, s, g) in acc.items():
+        for number, (n, s, g) in acc.items():
             idx = np.arange(d)
             yield pd.DataFrame({
-                "_pair": pair, "a": np.repeat(idx, d), "b": np.tile(idx, d),
+                "_set": number, "a": np.repeat(idx, d), "b": np.tile(idx, d),
                 "n": n, "sa": np.repeat(s, d), "sab": g.ravel()})
 
-    sums = (wide.select("_pair", *feats)
-            .mapInPandas(partial, "_pair int, a int, b int, n long, sa double, sab double")
-            .groupBy("_pair", "a", "b")
+    sums = (wide.select("_set", *feats)
+            .mapInPandas(partial, "_set int, a int, b int, n long, sa double, sab double")
+            .groupBy("_set", "a", "b")
             .agg(F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sab").alias("sab")))
     out: dict[int, dict] = {}
     for r in sums.collect():
-        st = out.setdefault(r["_pair"], {})
+        st = out.setdefault(r["_set"], {})
         a, b = feats[r["a"]], feats[r["b"]]
         st["_n"] = r["n"]
         if a == b:
