@@ -127,12 +127,23 @@ def _places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.nd
     return ((mixed(keys.astype(np.uint64) + salt) >> np.uint64(32)) * bits) >> np.uint64(32)
 
 
+def _levels_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Level of each bigram, where level n is read as a count of 2 ** (n - 1).
+
+    Counts between two powers of two fall to either by a hash of the bigram, more often to the
+    nearer one, so that readings are right on average and those of one history add up to its count.
+    """
+    below = np.log2(counts).astype(np.int64)
+    surplus = counts / 2.0 ** below - 1
+    return 1 + below + (mixed(keys.astype(np.uint64) + _END) / 2.0 ** 64 < surplus)
+
+
 def _filter(group: pa.Table) -> pa.Table:
     """The Bloom filter of one group's bigrams, entered once for each level of their counts."""
     keys, index = np.unique(np.concatenate([unpacked(h.as_py(), np.uint32) for h in group["hashes"]]),
                             return_inverse=True)
     counts = np.bincount(index, np.concatenate([unpacked(c.as_py(), np.uint32) for c in group["counts"]]))
-    levels = 1 + np.log2(counts).astype(np.int64)
+    levels = _levels_of(keys, counts)
     size = np.uint64(-(-int(levels.sum()) * _BITS // 8) * 8)
     bits = np.zeros(int(size), dtype=bool)
     for level in range(1, int(levels.max()) + 1):
@@ -241,6 +252,13 @@ def _probe(shared):
     return probe
 
 
+def _next_word_chance(levels: np.ndarray, history: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Chance of words after histories of known counts, smoothed by the words' own chances ``single``."""
+    pairs = np.where(levels > 0, 2.0 ** (levels - 1), 0.0)
+    weight = np.maximum(_LEAST_WEIGHT, history ** _WEIGHT_POWER)
+    return (np.minimum(pairs, history) + weight * single) / (history + weight)
+
+
 def _score(all_tokens: int, all_words: int):
     """Combine a block with the counts of its words and the levels of its bigrams."""
     def score(pack: pa.Table, answers: pa.Table) -> pa.Table:
@@ -252,12 +270,10 @@ def _score(all_tokens: int, all_words: int):
             if row["bigrams"]:
                 levels += np.frombuffer(row["data"], dtype=np.uint8)
         single = (counts + 1) / (all_tokens + all_words + 1)
-        pairs = np.where(levels > 0, 2.0 ** (levels - 1) * np.where(levels > 1, 1.4, 1.0), 0.0)
         ends = np.flatnonzero(np.diff(owner, append=-1))
         history = np.concatenate([[0], counts[:-1]])
         history[np.concatenate([[0], ends[:-1] + 1])] = counts[ends[0]]  # a text begins as often as one ends
-        weight = np.maximum(_LEAST_WEIGHT, history ** _WEIGHT_POWER)
-        chance = (np.minimum(pairs, history) + weight * single) / (history + weight)
+        chance = _next_word_chance(levels, history, single)
         size = len(ends)
         by_word = np.bincount(owner, np.log10(single), size)
         by_pair = np.bincount(owner, np.log10(chance), size)

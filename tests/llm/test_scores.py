@@ -51,6 +51,15 @@ def test_language_model_counts(spark, no_docs):
     assert language_model.language_scores(no_docs.withColumn("learned", F.lit(True))).count() == 0
 
 
+@pytest.mark.parametrize("seen, error", [(1, 1e-9), (2, 1e-9), (3, 0.03), (5, 0.03), (8, 1e-9), (1000, 0.03)])
+def test_chances_of_all_next_words_add_up_to_one(seen, error):
+    words, followers = 1000, 600
+    levels = np.zeros(words, dtype=np.int64)
+    levels[:followers] = language_model._levels_of(np.arange(followers, dtype=np.uint32), np.full(followers, float(seen)))
+    chances = language_model._next_word_chance(levels, np.full(words, float(seen * followers)), np.full(words, 1 / words))
+    assert math.isclose(chances.sum(), 1, abs_tol=error)
+
+
 def test_very_common_bigrams_keep_their_level():
     bigrams = np.arange(1, 201, dtype=np.uint64)
     counts = np.where(bigrams == 7, 3_000_000_000, 1).astype(np.uint32)
