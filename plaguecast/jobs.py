@@ -134,6 +134,13 @@ def neighbour_infestation_features(spark: SparkSession, root: str) -> DataFrame:
                       slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
+def nearest_climate_features(spark: SparkSession, root: str) -> DataFrame:
+    """Climate history of each spine lot-year, from the nearest lot with one if it has none."""
+    from plaguecast.plans.spatial import nearest_climate_features as nearest
+    return nearest(_spine(spark, root), read_table(spark, root, "lot_climate_pentads"),
+                   slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
+
+
 def infestation_zones(spark: SparkSession, root: str) -> DataFrame:
     """Each year's infested lots with the zone of close infested lots that they belong to."""
     from plaguecast.plans.spatial import infestation_zones as zones

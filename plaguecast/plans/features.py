@@ -97,6 +97,13 @@ def rainy_season_climate(climate: DataFrame, spine: DataFrame) -> DataFrame:
                  F.avg("mojadura_mean").alias("annual_rainy_leaf_wetness_mean")))
 
 
+def first_rainy_seasons(climate: DataFrame) -> DataFrame:
+    """The first calendar year with June-October climate of every lot, in the spine or not."""
+    return (climate.where(F.col("mes").between(*recipe.CLIMATE_MONTHS) & F.col("cod_cg").isNotNull())
+            .groupBy(F.col("cod_cg").alias("lot_key"))
+            .agg(F.min(F.year("fecha_inicio")).cast("int").alias("first_season")))
+
+
 def climate_history_features(spine: DataFrame, climate: DataFrame) -> DataFrame:
     """Average rainy-season climate of each spine lot's strictly earlier years."""
     yearly = rainy_season_climate(climate, spine).withColumnRenamed(

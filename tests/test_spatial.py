@@ -1,9 +1,13 @@
+import datetime as dt
 import math
 import random
 
 import pytest
 
-from plaguecast.plans.spatial import infestation_zones, locate_samples, neighbour_infestation_features
+from plaguecast.operators.geo import nearest_places
+from plaguecast.plans.features import climate_history_features
+from plaguecast.plans.spatial import (infestation_zones, locate_samples, nearest_climate_features,
+                                      neighbour_infestation_features)
 
 _SHAPE = ("shape_year int, mill_code string, mill_name string, environmental_lot_key string, productivity_lot_key string, "
           "centroid_lon double, centroid_lat double, area_ha double, area_ha_dissolved double, perimeter_m double, "
@@ -77,6 +81,51 @@ def test_positions_follow_the_snapshots(spark):
     assert {r.target_rainy_year: r.neighbours_infested_prev_year for r in rows} == {2017: None, 2019: 1, 2020: 0, 2021: None}
 
 
+def test_nearest_places_against_all_pairs(spark, scattered):
+    draw = random.Random(3)
+    lots = {lot: place for lot, place in scattered.items() if _valid(place)}
+    known = [(group, *place, lot) for lot, place in lots.items() for group in (1, 2) if draw.random() < (0.3, 0.02)[group - 1]]
+    anywhere = [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(60)]
+    asking = [(group, *place) for place in [*lots.values(), *anywhere] for group in (1, 2, 3)]
+    found = nearest_places(spark.createDataFrame(asking, "g int, lon double, lat double"),
+                           spark.createDataFrame(known, "g int, lon double, lat double, lot string"), "g", "lot").collect()
+    assert {(r.g, r.lon, r.lat) for r in found} == {row for row in asking if row[0] != 3} and len(found) == len(set(asking)) * 2 / 3
+    for row in found:
+        away = {lot: _km((row.lon, row.lat), (lon, lat)) for group, lon, lat, lot in known if group == row.g}
+        assert row.distance_km == pytest.approx(min(away.values()), abs=1e-5)
+        assert away[row.lot] == pytest.approx(min(away.values()), abs=1e-5)
+        assert row.lot == min(lot for lot in away if lots[lot] == lots[row.lot])
+
+
+_CLIMATE = ("cod_cg string, mes int, fecha_inicio date, precipitacion_sum double, eto_sum double, temperatura_mean double, "
+            "temperatura_max double, temperatura_min double, humedad_relativa double, radiacion_sum double, "
+            "indice_calor_max double, mojadura_mean double")
+
+
+def test_climate_is_borrowed_from_the_nearest_lot_with_a_history(spark):
+    def pentad(lot, year, month, rain):
+        return lot, month, dt.date(year, month, 1), rain, *[1.0] * 8
+
+    climate = spark.createDataFrame([
+        pentad("own", 2018, 7, 5.0), pentad("near", 2020, 7, 20.0), pentad("far", 2018, 8, 80.0), pentad("far", 2018, 9, 10.0),
+        pentad("dry", 2017, 1, 1.0), pentad("lost", 2017, 7, 3.0), pentad(None, 2017, 7, 9.0)], _CLIMATE)
+    places = {"own": (10.0, 0.0), "near": (10.1, 0.0), "far": (12.0, 0.0), "dry": (10.05, 0.0), "bare": (10.06, 0.0), "lost": (None, 0.0)}
+    snapshots = spark.createDataFrame([_shape(2015, lot, *place) for lot, place in places.items()], _SHAPE)
+    spine = spark.createDataFrame([("own", 2018), ("own", 2019), ("bare", 2018), ("bare", 2019), ("bare", 2021), ("dry", 2021),
+                                   ("lost", 2017), ("lost", 2018), ("unmapped", 2021)], "lot_key string, target_rainy_year int")
+    rows = {(r.lot_key, r.target_rainy_year): r for r in nearest_climate_features(spine, climate, snapshots).collect()}
+    assert {key: (r.climate_lot_key, r.hist_rainy_year_count, r.hist_rainy_precip_sum_mm_mean) for key, r in rows.items()} == {
+        ("own", 2018): (None, 0, None), ("own", 2019): ("own", 1, 5.0), ("bare", 2018): (None, 0, None),
+        ("bare", 2019): ("own", 1, 5.0), ("bare", 2021): ("near", 1, 20.0), ("dry", 2021): ("near", 1, 20.0),
+        ("lost", 2017): (None, 0, None), ("lost", 2018): ("lost", 1, 3.0), ("unmapped", 2021): (None, 0, None)}
+    assert rows["own", 2019].climate_distance_km == 0 and rows["own", 2018].climate_distance_km is None
+    assert rows["bare", 2021].climate_distance_km == pytest.approx(_km(places["bare"], places["near"]))
+    assert nearest_climate_features(spine.limit(0), climate, snapshots).isEmpty()
+    assert nearest_climate_features(spine, climate.limit(0), snapshots).where("hist_rainy_year_count = 0").count() == 9
+    same = climate_history_features(spine, climate).where("lot_key = 'own' AND target_rainy_year = 2019").first().asDict()
+    assert same == {name: rows["own", 2019][name] for name in same}
+
+
 def test_zones_against_all_pairs(spark, scattered):
     lots = dict(scattered)
     # A long chain of lots 1.9 km apart, and a cluster of hundreds within a few metres.
