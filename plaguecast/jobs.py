@@ -134,6 +134,14 @@ def neighbour_infestation_features(spark: SparkSession, root: str) -> DataFrame:
                       slim_shape_snapshot(read_table(spark, root, "lot_shapes")))
 
 
+def infestation_buffer_features(spark: SparkSession, root: str) -> DataFrame:
+    """Known and infested area within a kilometre of each spine lot-year, from earlier years."""
+    from plaguecast.plans.spatial import infestation_buffer_features as buffers
+    samples = _samples(spark, root)
+    return buffers(spine_plan.label_spine(samples), spine_plan.yearly_outcomes(samples),
+                   read_table(spark, root, "lot_shapes"))
+
+
 def nearest_climate_features(spark: SparkSession, root: str) -> DataFrame:
     """Climate history of each spine lot-year, from the nearest lot with one if it has none."""
     from plaguecast.plans.spatial import nearest_climate_features as nearest

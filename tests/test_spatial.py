@@ -2,11 +2,12 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from plaguecast.operators.geo import nearest_places
 from plaguecast.plans.features import climate_history_features
-from plaguecast.plans.spatial import (infestation_zones, locate_samples, nearest_climate_features,
+from plaguecast.plans.spatial import (infestation_buffer_features, infestation_zones, locate_samples, nearest_climate_features,
                                       neighbour_infestation_features)
 
 _SHAPE = ("shape_year int, mill_code string, mill_name string, environmental_lot_key string, productivity_lot_key string, "
@@ -171,3 +172,67 @@ def test_samples_in_holed_several_and_malformed_shapes(spark):
     expected = [(str(k), lot, len(lots), stated[k % 3], lot == stated[k % 3] if lot and stated[k % 3] else None)
                 for k, (_, lots) in enumerate(_POINTS) for lot in lots or {None}]
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, expected))
+
+
+def _ring(points):
+    return "(" + ", ".join(f"{x!r} {y!r}" for x, y in [*points, points[0]]) + ")"
+
+
+def _star(draw, x, y, size, corners=9):
+    """A made-up ring around a point, without crossings, turning either way."""
+    angles = sorted(draw.uniform(0, 2 * math.pi) for _ in range(corners))[::draw.choice([1, -1])]
+    return [(x + size * r * math.cos(a), y + size * r * math.sin(a)) for a in angles for r in [draw.uniform(0.3, 1)]]
+
+
+def _share_of_circle(rings, lon, lat):
+    """Share of a one-kilometre circle inside the rings, from a dense grid of points."""
+    side = (np.arange(700) + 0.5) / 350 - 1
+    x, y = np.meshgrid(side, side)
+    circle = x * x + y * y <= 1
+    x, y = lon + x / 111.195 / math.cos(math.radians(lat)), lat + y / 111.195
+    inside = np.zeros(x.shape, dtype=bool)
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, [*ring[1:], ring[0]]):
+            if y1 != y2:
+                inside ^= ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+    return (inside & circle).sum() / circle.sum()
+
+
+def test_areas_around_lots_against_a_grid_of_points(spark):
+    draw, lon, lat = random.Random(11), -91.0, 14.4
+    rings = {f"lot{k:02d}": [_star(draw, lon + draw.uniform(-0.012, 0.012), lat + draw.uniform(-0.012, 0.012),
+                                   draw.choice([0.002, 0.006, 0.03]))] for k in range(30)}
+    far = [(lon - 1, lat - 1), (lon + 1, lat - 1), (lon + 1, lat + 1), (lon - 1, lat + 1)]
+    hole = [(lon - 0.002, lat - 0.002), (lon + 0.002, lat - 0.002), (lon + 0.002, lat + 0.003), (lon, lat + 0.004)]
+    rings |= {"around": [far], "holed": [far, hole], "away": [_star(draw, lon + 0.5, lat, 0.01)]}
+    shapes = [_shape(2018, "here", lon, lat, wkt="POLYGON (" + _ring(far) + ")"), _shape(2018, "pole", 0.0, 90.0),
+              _shape(2018, "nowhere", None, lat)]
+    shapes += [_shape(2018, lot, wkt="POLYGON (" + ", ".join(map(_ring, parts)) + ")") for lot, parts in rings.items()]
+    for lot, parts in rings.items():
+        clean = [(other, 2019, 0, None) for other in ("here", "away") if other != lot]
+        if lot not in ("lot00", "lot05", "lot10", "around", "holed"):
+            continue
+        rows = {r.lot_key: r for r in infestation_buffer_features(
+            spark.createDataFrame([("here", 2020), ("nowhere", 2020), ("pole", 2020)], "lot_key string, target_rainy_year int"),
+            spark.createDataFrame([(lot, 2019, 1, None), *clean], _OUTCOME), spark.createDataFrame(shapes, _SHAPE)).collect()}
+        assert rows["here"].infested_ha_prev_year == pytest.approx(100 * math.pi * _share_of_circle(parts, lon, lat), abs=0.4)
+        assert set(rows["nowhere"][2:]) == {None} and rows["pole"][2:4] == (0.0, 0.0)
+    several = infestation_buffer_features(
+        spark.createDataFrame([("here", 2020)], "lot_key string, target_rainy_year int"),
+        spark.createDataFrame([*((lot, 2019, k % 2, None) for k, lot in enumerate(rings)), ("around", 2018, 1, None),
+                               ("here", 2018, 1, None), ("around", 2020, 1, None)], _OUTCOME),
+        spark.createDataFrame(shapes, _SHAPE)).first()
+    shares = {lot: 100 * math.pi * _share_of_circle(parts, lon, lat) for lot, parts in rings.items()}
+    infested = sum(area for k, area in enumerate(shares.values()) if k % 2)
+    assert several[2:4] == (pytest.approx(sum(shares.values()), rel=0.003), pytest.approx(infested, rel=0.003))
+    assert several.infested_share_prev_year == pytest.approx(infested / sum(shares.values()), rel=0.005)
+    assert several.infested_share_all_prior == pytest.approx(
+        (infested + shares["around"]) / (sum(shares.values()) + shares["around"]), rel=0.005)
+
+
+def test_areas_without_any_polygon(spark):
+    rows = infestation_buffer_features(
+        spark.createDataFrame([("a", 2020), ("b", 2020)], "lot_key string, target_rainy_year int"),
+        spark.createDataFrame([("b", 2019, 1, None)], _OUTCOME),
+        spark.createDataFrame([_shape(2018, "a", 1.0, 1.0), _shape(2018, "b", None, 1.0, wkt="POLYGON EMPTY")], _SHAPE)).collect()
+    assert {r.lot_key: tuple(r[2:]) for r in rows} == {"a": (0.0, 0.0, None, None), "b": (None,) * 4}
