@@ -67,11 +67,12 @@ def cheapest_audit(initials: str, faulty: str) -> tuple[int, str]:
     lost = np.array([fault in "bd" for fault in faulty], dtype=bool)
     cut = np.array([fault == "t" for fault in faulty], dtype=bool)
     # Whatever the repair, lost turns cost a deletion and truncated ones at least their mark; each
-    # turn that the string has more or less than the others costs 2 on top.
+    # turn that the string has more or less than the others costs 2 on top.  A system turn that is
+    # kept has no place in the string, which may then be one turn shorter.
     spare = _quick_cost(initials, faulty) - DELETE * int(lost.sum()) - TRUNCATED * int(cut.sum())
     band = spare // 2
     left = np.append(np.cumsum(~lost[::-1])[::-1], 0)  # turns that may stay, from each turn on
-    first = np.maximum(left - band, 0)
+    first = np.maximum(left - band - 1, 0)
     width = left + band + 1 - first
 
     def row(costs: np.ndarray, start: int, k: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 import heapq
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -39,6 +40,13 @@ def test_cheapest_repairs_against_a_search_of_all_edits():
         assert cheapest_audit(initials, faulty) == _by_search(initials, faulty), (initials, faulty)
 
 
+def test_every_short_repair_around_a_system_turn():
+    for size in range(5):
+        for initials, faulty in product(product("uas", repeat=size), product("-t", repeat=size)):
+            turns = "".join(initials), "".join(faulty)
+            assert cheapest_audit(*turns) == _by_search(*turns), turns
+
+
 def test_a_very_long_conversation():
     # Made-up turns: thousands of pairs with one lost answer.
     turns = [(("user", "assistant")[k % 2], f"Turn {k}.") for k in range(6000)]
