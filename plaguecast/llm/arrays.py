@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEED = 20_190_531
 _TABLE = 1 << 16
@@ -100,7 +101,7 @@ def blocks(batches: Iterator[pa.RecordBatch], limit: int = 16 << 20) -> Iterator
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.array([len(text) for text in text_bytes(batch.column("text"))])
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         block = (np.cumsum(sizes) - sizes) // limit
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for first, last in zip(cuts, cuts[1:]):

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaguecast.operators.components import components
 from plaguecast.llm.exact_copies import chunk_fingerprint, combined, exact_copies, fingerprint
 from plaguecast.llm.near_copies import close_fingerprints, near_copies
-from plaguecast.llm.repeats import without_repeats
+from plaguecast.llm.repeats import _SUFFIXES, _group_bits, _suffixes, without_repeats
 
 
 def test_fingerprints_of_parts_combine():
@@ -97,3 +98,13 @@ def test_rows_that_share_an_id_or_have_none_keep_their_texts(spark, partitions):
     kept = Counter((r.doc_id, r.kept_text) for r in without_repeats(docs, 3).collect())
     assert kept == Counter([(5, "a b c d e"), (5, "a b c d e"), (6, "x y"), (None, "k l m n o"), (None, "p q"),
                             (None, "r s t u v"), (None, "r s t w w"), (7, ""), (8, "f"), (8, "f"), (3, "g h i")])
+
+
+def test_suffixes_of_one_partition_are_split_by_the_size_of_the_corpus(spark):
+    # Made-up numbers as words, about 40 MB in one partition.
+    docs = spark.range(0, 3000, 1, 1).selectExpr(
+        "id AS owner", "id AS print", "concat_ws(' ', transform(sequence(1, 1200), k -> xxhash64(id, k) % 10000000000)) AS text")
+    groups = docs.mapInArrow(_suffixes(20, _group_bits(docs)), _SUFFIXES).groupBy("part").agg(
+        F.sum(F.octet_length("keys") / 8).alias("keys")).collect()
+    assert len(groups) == 4 and sum(g["keys"] for g in groups) == 3000 * 1181
+    assert max(g["keys"] for g in groups) < 3000 * 1181 * 0.26
