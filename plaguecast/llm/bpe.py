@@ -16,7 +16,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -157,11 +156,6 @@ class _Memory(dict):
         return value
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
-
-
 def encoded(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
     """Add the token ids of column ``text``; null counts as the empty text, without tokens.
 
@@ -172,7 +166,7 @@ def encoded(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "to
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(definition.value)
+        codec = Codec(definition.value)  # for one task: workers live on and would keep its memory
         for texts in batches:
             yield _lists([codec.encode(text.as_py() or "") for text in texts])
 
@@ -186,7 +180,7 @@ def decoded(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str = "to
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(definition.value)
+        codec = Codec(definition.value)
         for lists in batches:
             filled = lists.fill_null([]) if lists.null_count else lists
             values = filled.flatten().to_numpy(zero_copy_only=False)
@@ -207,7 +201,7 @@ def round_trip(spark: SparkSession, docs: DataFrame, tokenizer: str, ids: str =
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(definition.value)
+        codec = Codec(definition.value)
         for texts in in_parts(batches):
             rows = [codec.encode(value.as_py() or "") for value in texts]
             yield pa.StructArray.from_arrays(

@@ -1,11 +1,13 @@
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from plaguecast.llm.bpe import Codec, decoded, encoded, sufficient_lookahead
+from plaguecast.llm.bpe import Codec, decoded, encoded, round_trip, sufficient_lookahead
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,3 +44,13 @@ def test_columns_round_trip(spark, odd_docs, no_docs):
     rows = decoded(spark, encoded(spark, odd_docs, PATH), PATH).collect()
     assert len(rows) == odd_docs.count() and all(r.decoded_text == (r.text or "") for r in rows)
     assert encoded(spark, no_docs, PATH).count() == 0
+
+
+def test_workers_keep_no_vocabulary_after_a_task(spark, odd_docs):
+    def kept(batches):
+        gc.collect()
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"kept": [sum(isinstance(each, Codec) for each in gc.get_objects())]})
+
+    assert round_trip(spark, odd_docs, PATH).where("size(token_ids) > 0").count() > 0
+    assert {row.kept for row in spark.range(0, 8, 1, 8).mapInArrow(kept, "kept long").collect()} == {0}
