@@ -73,7 +73,9 @@ def exact_copies(docs: DataFrame, chunk_chars: int = 1 << 16) -> DataFrame:
     largest doc_id exactly one is kept.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    key = {"size": F.octet_length("text"), "fingerprint": _fingerprints("text")}
+    # Never null for the planner either: a filter on nulls would compute all fingerprints once more,
+    # in a second Python worker for each task.
+    key = {"size": F.octet_length("text"), "fingerprint": F.coalesce(_fingerprints("text"), F.lit(0))}
     prints = numbered(texts.withColumns(key).select(
         "doc_id", "size", "fingerprint", F.sha2("text", 256).alias("text_sha256")),
         "row", "text-fingerprints")

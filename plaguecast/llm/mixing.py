@@ -141,8 +141,9 @@ def _raked_in_memory(cells: DataFrame, targets: Mapping[str, Mapping[str, float]
     keys, tokens = np.array([row[:-1] for row in rows], dtype=object), np.array([float(row[-1]) for row in rows])
     factors = rake(keys, tokens, [_shares(target, keys[:, k], tokens) for k, target in enumerate(targets.values())])
     ratios = [float(reduce(mul, (f[v] for f, v in zip(factors, key)))) for key in keys]
-    schema = ", ".join([*(f"`{name}` string" for name in targets), "ratio double"])
-    return cells.sparkSession.createDataFrame([(*key, ratio) for key, ratio in zip(keys, ratios)], schema)
+    columns = [*(pa.array(column, pa.string()) for column in keys.T), pa.array(ratios, pa.float64())]
+    # An Arrow table needs no Python workers to become rows.
+    return cells.sparkSession.createDataFrame(pa.table(columns, names=[*targets, "ratio"]))
 
 
 def _raked_by_spark(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:

@@ -29,6 +29,13 @@ def test_exact_copies_keep_one_row_of_each_text(odd_docs, no_docs):
     assert exact_copies(no_docs).count() == 0
 
 
+def test_tasks_compute_each_fingerprint_in_one_python_step(odd_docs, capsys):
+    exact_copies(odd_docs).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "pythonUDF" in line]
+
+
 def _linked(prints: list[int]) -> dict[int, int]:
     root = {p: p for p in prints}
     changed = True

@@ -100,6 +100,15 @@ def test_raking_meets_all_targets():
     assert np.allclose([weights[:2].sum(), weights[::2].sum()], [0.5, 0.3])
 
 
+def test_ratios_become_rows_without_python_workers(spark, capsys):
+    cells = spark.createDataFrame([("a", "x", 3), ("b", "x", 1)], "source string, `value of lang` string, tokens long")
+    raked = mixing._raked_in_memory(cells, {"source": {"a": 0.5, "b": 0.5}, "value of lang": 0.5})
+    assert {(r.source, r["value of lang"]): round(r.ratio, 6) for r in raked.collect()} == {
+        ("a", "x"): 0.666667, ("b", "x"): 2.0}
+    raked.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+
+
 def test_mixture_of_odd_rows(odd_docs, no_docs):
     rows = mixing.sampled(odd_docs, {"source": {"a": 0.5}, "lang": 0.5}).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.probability <= 1 for r in rows)
