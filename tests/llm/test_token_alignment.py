@@ -2,14 +2,17 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from plaguecast.llm import token_alignment
 from plaguecast.llm.bpe import byte_letters
-from plaguecast.llm.token_alignment import aligned_documents, pairs_in_groups, token_groups
+from plaguecast.llm.token_alignment import Aligner, aligned_documents, pairs_in_groups, token_groups
 
 FIRST = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SECOND = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -75,3 +78,17 @@ def test_pairs_in_groups_against_all_pairs(widest):
     draw = np.random.default_rng(3)
     a, b = (np.repeat(np.arange(3000), draw.integers(1, 5, 3000)) for _ in range(2))
     assert pairs_in_groups(a, b, widest) == sum(int((b == group).sum()) for group in a)
+
+
+def test_short_texts_share_their_products(monkeypatch):
+    aligner, draw = Aligner(Path(FIRST).read_text(encoding="utf-8"), Path(SECOND).read_bytes()), random.Random(7)
+    texts = [None, "", "a\u2581b", *("".join(draw.choices(["the", " quick", "été", "  ", "xq", "."], k=5)) for _ in range(300)), None]
+    alone = {k: found for k, text in enumerate(texts) if (found := aligner.align([text]))}
+    products = Mock(wraps=token_alignment.row_products)
+    monkeypatch.setattr(token_alignment, "row_products", products)
+    together = aligner.align(texts)
+    assert products.call_count == 2
+    assert together.texts.tolist() == list(alone)
+    assert together.counts.tolist() == [found.counts[0].tolist() for found in alone.values()]
+    assert aligner.written(together) == [aligner.written(found)[0] for found in alone.values()]
+    assert aligner.align([None, ""]) is None
